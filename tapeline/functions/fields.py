@@ -43,7 +43,7 @@ def json_type(doc: Column, key: str) -> Column:
 
     Null when the key is absent.
     """
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{key}"))
+    return F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant"))
 
 
 def json_string(doc: Column, key: str) -> Column:

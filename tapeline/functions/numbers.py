@@ -31,4 +31,4 @@ def parse_price_text(text: Column) -> Column:
 
 def parse_integer_text(text: Column, type_name: str) -> Column:
     """An integer numeral (white space around it ignored) that fits ``type_name``."""
-    return F.when(text.rlike(INTEGER_PATTERN), F.trim(text, "\t\n\u000b\f\r ").try_cast(type_name))
+    return F.when(text.rlike(INTEGER_PATTERN), F.trim(text, F.lit("\t\n\u000b\f\r ")).try_cast(type_name))

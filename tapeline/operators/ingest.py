@@ -1,8 +1,9 @@
 """Feed lines to common events: one typed row per line, bad lines quarantined.
 
-Both parsers are single ``select`` projections of native column expressions,
-so parsing runs inside whole-stage code generation, needs no shuffle, and a
-bad line can never fail the job: it becomes a ``B`` row carrying the raw line
+Both parsers are chains of ``select`` projections of native column
+expressions (each parsed piece computed once), so parsing runs inside
+whole-stage code generation, needs no shuffle, and a bad line can never fail
+the job: it becomes a ``B`` row carrying the raw line
 and the first reason that applies.
 """
 
@@ -32,44 +33,48 @@ def _present(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
 
-def _common_event(
-    lines: DataFrame,
-    rec_type: Column,
-    reason: Column,
-    trade_dt: Column,
-    symbol: Column,
-    event_tm: Column,
-    seq: Column,
-    exchange: Column,
-    price: Column,
-    size: Column,
-    ask_price: Column,
-    ask_size: Column,
-) -> DataFrame:
-    """Project parsed pieces to the landing schema; bad rows keep only the line."""
-    good = reason.isNull()
-    is_t = good & (rec_type == "T")
-    is_q = good & (rec_type == "Q")
-    return lines.select(
+def _common_event(parsed: DataFrame, reason: Column) -> DataFrame:
+    """Project parsed pieces to the landing schema; bad rows keep only the line.
+
+    ``parsed`` carries one column per parsed piece, each computed once in an
+    earlier projection, so the many references below stay cheap.
+    """
+    staged = parsed.withColumn("reject_reason", reason)
+    good = F.col("reject_reason").isNull()
+    is_t = good & (F.col("rec_type") == "T")
+    is_q = good & (F.col("rec_type") == "Q")
+    return staged.select(
         F.col("file_path"),
         F.col("line_no"),
-        F.when(good, rec_type).otherwise(F.lit("B")).alias("partition"),
-        F.when(good, trade_dt).alias("trade_dt"),
-        F.when(good, rec_type).alias("rec_type"),
-        F.when(good, symbol).alias("symbol"),
-        F.when(good, event_tm).alias("event_tm"),
-        F.when(good, seq).alias("event_seq_nb"),
-        F.when(good, exchange).alias("exchange"),
-        F.when(is_t, price).cast(PRICE).alias("trade_price"),
-        F.when(is_t, size).cast("int").alias("trade_size"),
-        F.when(is_q, price).cast(PRICE).alias("bid_price"),
-        F.when(is_q, size).cast("int").alias("bid_size"),
-        F.when(is_q, ask_price).cast(PRICE).alias("ask_price"),
-        F.when(is_q, ask_size).cast("int").alias("ask_size"),
+        F.when(good, F.col("rec_type")).otherwise(F.lit("B")).alias("partition"),
+        *[F.when(good, F.col(c)).alias(c) for c in ("trade_dt", "rec_type", "symbol", "event_tm", "event_seq_nb", "exchange")],
+        F.when(is_t, F.col("_price")).cast(PRICE).alias("trade_price"),
+        F.when(is_t, F.col("_size")).cast("int").alias("trade_size"),
+        F.when(is_q, F.col("_price")).cast(PRICE).alias("bid_price"),
+        F.when(is_q, F.col("_size")).cast("int").alias("bid_size"),
+        F.when(is_q, F.col("_ask_price")).cast(PRICE).alias("ask_price"),
+        F.when(is_q, F.col("_ask_size")).cast("int").alias("ask_size"),
         F.col("file_modified").alias("arrival_tm"),
         F.when(~good, F.col("line")).alias("raw_line"),
-        reason.alias("reject_reason"),
+        F.col("reject_reason"),
+    ).select(INGESTED_COLUMNS)
+
+
+def _reason(prefix: Column | None = None) -> Column:
+    known = F.col("rec_type").isin("T", "Q")
+    needed = (
+        F.col("trade_dt").isNotNull() & F.col("event_tm").isNotNull() & F.col("event_seq_nb").isNotNull()
+        & _present(F.col("symbol")) & _present(F.col("exchange"))
+        & F.col("_price").isNotNull() & F.col("_size").isNotNull()
+    )
+    quote_sides = (F.col("rec_type") == "T") | (F.col("_ask_price").isNotNull() & F.col("_ask_size").isNotNull())
+    checks = F.when(~known | F.col("rec_type").isNull(), F.lit(UNKNOWN_TYPE)).when(
+        ~(needed & quote_sides), F.lit(BAD_FIELD)
     )
+    return checks if prefix is None else F.when(prefix, F.lit(MALFORMED_JSON)).otherwise(checks)
+
+
+_LINE = ["file_path", "line_no", "line", "file_modified"]
 
 
 def ingest_csv(lines: DataFrame) -> DataFrame:
@@ -80,30 +85,22 @@ def ingest_csv(lines: DataFrame) -> DataFrame:
     after a leading field that is not read. The trade date is the send time's
     date. Extra trailing fields are ignored.
     """
-    f = split_fields(F.col("line"))
-    rec_type = field(f, 2)
-    known = rec_type.isin("T", "Q")
-    send_tm = parse_event_time(field(f, 1))
-    event_tm = parse_event_time(field(f, 4))
-    seq = parse_integer_text(field(f, 5), "bigint")
-    price = parse_price_text(field(f, 7))
-    size = parse_integer_text(field(f, 8), "int")
-    ask_price = parse_price_text(field(f, 9))
-    ask_size = parse_integer_text(field(f, 10), "int")
-    symbol, exchange = field(f, 3), field(f, 6)
-    needed = (
-        send_tm.isNotNull() & event_tm.isNotNull() & seq.isNotNull()
-        & _present(symbol) & _present(exchange) & price.isNotNull() & size.isNotNull()
-    )
-    quote_sides = (rec_type == "T") | (ask_price.isNotNull() & ask_size.isNotNull())
-    reason = (
-        F.when(~known | rec_type.isNull(), F.lit(UNKNOWN_TYPE))
-        .when(~(needed & quote_sides), F.lit(BAD_FIELD))
-    )
-    return _common_event(
-        lines, rec_type, reason, F.to_date(send_tm), symbol, event_tm, seq, exchange,
-        price, size, ask_price, ask_size,
+    split = lines.select(*_LINE, split_fields(F.col("line")).alias("_f"))
+    fields = split.select(*_LINE, *[field(F.col("_f"), i).alias(f"_{i}") for i in range(1, 11)])
+    parsed = fields.select(
+        *_LINE,
+        F.col("_2").alias("rec_type"),
+        F.to_date(parse_event_time(F.col("_1"))).alias("trade_dt"),
+        F.col("_3").alias("symbol"),
+        parse_event_time(F.col("_4")).alias("event_tm"),
+        parse_integer_text(F.col("_5"), "bigint").alias("event_seq_nb"),
+        F.col("_6").alias("exchange"),
+        parse_price_text(F.col("_7")).alias("_price"),
+        parse_integer_text(F.col("_8"), "int").alias("_size"),
+        parse_price_text(F.col("_9")).alias("_ask_price"),
+        parse_integer_text(F.col("_10"), "int").alias("_ask_size"),
     )
+    return _common_event(parsed, _reason())
 
 
 def ingest_json(lines: DataFrame) -> DataFrame:
@@ -115,32 +112,31 @@ def ingest_json(lines: DataFrame) -> DataFrame:
     ``T`` or ``Q`` is ``unknown_type``; any missing or invalid required key is
     ``bad_field``.
     """
-    doc = parse_json_object(F.col("line"))
-    rec_type = json_string(doc, "event_type")
-    known = rec_type.isin("T", "Q")
-    is_t = rec_type == "T"
-    trade_dt = parse_date_text(json_string(doc, "trade_dt"))
-    event_tm = parse_event_time(json_string(doc, "event_tm"))
-    seq = json_integer(doc, "event_seq_nb", "bigint")
-    symbol, exchange = json_string(doc, "symbol"), json_string(doc, "exchange")
-    price = F.when(is_t, json_price(doc, "price")).otherwise(json_price(doc, "bid_pr"))
-    size = F.when(is_t, json_integer(doc, "size", "int")).otherwise(json_integer(doc, "bid_size", "int"))
-    ask_price = json_price(doc, "ask_pr")
-    ask_size = json_integer(doc, "ask_size", "int")
-    needed = (
-        trade_dt.isNotNull() & event_tm.isNotNull() & seq.isNotNull()
-        & _present(symbol) & _present(exchange) & price.isNotNull() & size.isNotNull()
+    docs = lines.select(*_LINE, parse_json_object(F.col("line")).alias("_doc"))
+    doc = F.col("_doc")
+    typed = docs.select(
+        *_LINE,
+        doc.isNull().alias("_malformed"),
+        json_string(doc, "event_type").alias("rec_type"),
+        parse_date_text(json_string(doc, "trade_dt")).alias("trade_dt"),
+        json_string(doc, "symbol").alias("symbol"),
+        parse_event_time(json_string(doc, "event_tm")).alias("event_tm"),
+        json_integer(doc, "event_seq_nb", "bigint").alias("event_seq_nb"),
+        json_string(doc, "exchange").alias("exchange"),
+        json_price(doc, "price").alias("_t_price"),
+        json_integer(doc, "size", "int").alias("_t_size"),
+        json_price(doc, "bid_pr").alias("_b_price"),
+        json_integer(doc, "bid_size", "int").alias("_b_size"),
+        json_price(doc, "ask_pr").alias("_ask_price"),
+        json_integer(doc, "ask_size", "int").alias("_ask_size"),
     )
-    quote_sides = is_t | (ask_price.isNotNull() & ask_size.isNotNull())
-    reason = (
-        F.when(doc.isNull(), F.lit(MALFORMED_JSON))
-        .when(~known | rec_type.isNull(), F.lit(UNKNOWN_TYPE))
-        .when(~(needed & quote_sides), F.lit(BAD_FIELD))
-    )
-    return _common_event(
-        lines, rec_type, reason, trade_dt, symbol, event_tm, seq, exchange,
-        price, size, ask_price, ask_size,
+    is_t = F.col("rec_type") == "T"
+    parsed = typed.select(
+        "*",
+        F.when(is_t, F.col("_t_price")).otherwise(F.col("_b_price")).alias("_price"),
+        F.when(is_t, F.col("_t_size")).otherwise(F.col("_b_size")).alias("_size"),
     )
+    return _common_event(parsed, _reason(F.col("_malformed")))
 
 
 def normalize_feeds(csv_lines: DataFrame, json_lines: DataFrame) -> DataFrame:
@@ -155,13 +151,6 @@ def quarantine_bad_records(events: DataFrame) -> DataFrame:
     return events.where(F.col("partition") == "B")
 
 
-def feed_name(file_path: Column) -> Column:
-    """``csv`` or ``json``, from the feed folder in a delivered file's path."""
-    return F.when(file_path.contains("data/json/") | file_path.startswith("json/"), F.lit("json")).otherwise(
-        F.lit("csv")
-    )
-
-
 def bad_lines(events: DataFrame, feed: Column) -> DataFrame:
     """Quarantined lines with their feed, exactly as stored, and the reason."""
     return quarantine_bad_records(events).select(
