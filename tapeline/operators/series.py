@@ -87,8 +87,9 @@ def moving_average(
     totals = rows.groupBy(*by, _SLICE).agg(F.sum("_amt").alias("_amt"), F.sum("_n").alias("_n"))
     prefix = _carry_in(totals, by, ["_amt", "_n"], "sum")
     joined = rows.where("_entry").join(prefix, [*by, _SLICE], "left")
-    total_amt = F.col("_local_amt") + F.coalesce(F.col("_in__amt"), F.lit(0))
-    total_n = F.col("_local_n") + F.coalesce(F.col("_in__n"), F.lit(0))
+    # A sum over only null values is null: count it as zero.
+    total_amt = F.coalesce(F.col("_local_amt"), F.lit(0)) + F.coalesce(F.col("_in__amt"), F.lit(0))
+    total_n = F.coalesce(F.col("_local_n"), F.lit(0)) + F.coalesce(F.col("_in__n"), F.lit(0))
     mean = F.when(total_n > 0, total_amt.cast("double") / total_n)
     return joined.select(*ticks.columns, mean.alias(out))
 

@@ -7,7 +7,9 @@ matches use ``ASOF LEFT JOIN`` and moving averages a range-framed window,
 where the jobs use sliced scans.
 """
 
-# Latest version of every event with a known symbol and exchange.
+# Latest version of every event with a known symbol and exchange. Prices are
+# wrapped in a struct inside arg_max/arg_min so that a last trade with a null
+# price yields null rather than being skipped.
 _CORRECTED = """
 ev AS (SELECT * FROM market_events WHERE symbol IS NOT NULL AND exchange IS NOT NULL),
 trades AS (
@@ -32,7 +34,7 @@ sessions AS (
 ),
 closes AS (
   SELECT trade_dt, symbol, exchange,
-         arg_max(trade_price, struct_pack(t := event_tm, s := event_seq_nb)) AS close_price
+         arg_max(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS close_price
   FROM trades GROUP BY ALL
 )
 """
@@ -118,16 +120,16 @@ LEFT JOIN closes c ON c.trade_dt = d.prior_dt AND c.symbol = q.symbol AND c.exch
 
 DAILY_CLOSE_PRICES = "WITH " + _CORRECTED + """
 SELECT trade_dt, symbol, exchange,
-       arg_max(trade_price, struct_pack(t := event_tm, s := event_seq_nb)) AS close_price,
+       arg_max(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS close_price,
        max(event_tm) AS close_tm, count(*) AS trades
 FROM trades GROUP BY ALL
 """
 
 DAILY_OHLCV = "WITH " + _CORRECTED + """
 SELECT trade_dt, symbol, exchange,
-       arg_min(trade_price, struct_pack(t := event_tm, s := event_seq_nb)) AS open,
+       arg_min(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS open,
        max(trade_price) AS high, min(trade_price) AS low,
-       arg_max(trade_price, struct_pack(t := event_tm, s := event_seq_nb)) AS close,
+       arg_max(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS close,
        CAST(sum(trade_size) AS BIGINT) AS volume, count(*) AS trades
 FROM trades GROUP BY ALL
 """
@@ -172,8 +174,8 @@ SELECT trade_dt, CAST(volume_rank AS INTEGER) AS volume_rank, symbol, volume FRO
 TRADE_BARS_30MIN = "WITH " + _CORRECTED + """
 SELECT time_bucket(INTERVAL 30 MINUTES, event_tm) AS bar_start, symbol, exchange,
        count(*) AS trades, CAST(sum(trade_size) AS BIGINT) AS volume,
-       arg_min(trade_price, struct_pack(t := event_tm, s := event_seq_nb)) AS first_price,
-       arg_max(trade_price, struct_pack(t := event_tm, s := event_seq_nb)) AS last_price,
+       arg_min(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS first_price,
+       arg_max(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS last_price,
        CAST(sum(trade_price) AS DOUBLE) / count(trade_price) AS avg_price
 FROM trades GROUP BY ALL
 """
@@ -187,7 +189,7 @@ FROM trading_days
 
 COLLECT_PRICE_VERSIONS = """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb,
-       list_sort(list_distinct(list(trade_price) FILTER (WHERE trade_price IS NOT NULL))) AS trade_prices,
+       coalesce(list_sort(list_distinct(list(trade_price) FILTER (WHERE trade_price IS NOT NULL))), []) AS trade_prices,
        count(*) AS versions
 FROM market_events WHERE rec_type = 'T' AND symbol IS NOT NULL AND exchange IS NOT NULL
 GROUP BY ALL
