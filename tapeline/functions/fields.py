@@ -38,39 +38,41 @@ def parse_json_object(line: Column) -> Column:
     return F.when(one_object, F.try_parse_json(cleaned))
 
 
-def json_type(doc: Column, key: str) -> Column:
-    """Variant type name of a top-level key: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID...
+def json_key(doc: Column, key: str) -> Column:
+    """A top-level key's value as a VARIANT; null when the key is absent."""
+    return F.try_variant_get(doc, f"$.{key}", "variant")
 
-    Null when the key is absent.
-    """
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant"))
 
+def json_type(value: Column) -> Column:
+    """Variant type name of a value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (JSON null)..."""
+    return F.schema_of_variant(value)
 
-def json_string(doc: Column, key: str) -> Column:
-    """A top-level key's value when it is a JSON string; null otherwise."""
-    return F.when(json_type(doc, key) == "STRING", F.try_variant_get(doc, f"$.{key}", "string"))
+
+def json_string(value: Column) -> Column:
+    """The value when it is a JSON string; null otherwise."""
+    return F.when(json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def _is_number(type_name: Column) -> Column:
     return (type_name == "BIGINT") | (type_name == "DOUBLE") | type_name.startswith("DECIMAL")
 
 
-def json_integer(doc: Column, key: str, type_name: str) -> Column:
-    """An integer key: a JSON number truncated toward zero, or integer text."""
-    kind = json_type(doc, key)
-    number = F.try_variant_get(doc, f"$.{key}", "decimal(38,6)").try_cast(type_name)
-    text = F.try_variant_get(doc, f"$.{key}", "string")
+def json_integer(value: Column, type_name: str) -> Column:
+    """An integer value: a JSON number truncated toward zero, or integer text."""
+    kind = json_type(value)
+    number = F.try_variant_get(value, "$", "decimal(38,6)").try_cast(type_name)
+    text = F.try_variant_get(value, "$", "string")
     return (
         F.when(_is_number(kind), number)
         .when((kind == "STRING") & text.rlike(INTEGER_PATTERN), parse_integer_text(text, type_name))
     )
 
 
-def json_price(doc: Column, key: str) -> Column:
-    """A price key: a JSON number or numeric text, rounded half up to six places."""
-    kind = json_type(doc, key)
-    number = round_price(F.try_variant_get(doc, f"$.{key}", "decimal(38,12)"))
-    text = F.try_variant_get(doc, f"$.{key}", "string")
+def json_price(value: Column) -> Column:
+    """A price value: a JSON number or numeric text, rounded half up to six places."""
+    kind = json_type(value)
+    number = round_price(F.try_variant_get(value, "$", "decimal(38,12)"))
+    text = F.try_variant_get(value, "$", "string")
     return (
         F.when(_is_number(kind), number)
         .when((kind == "STRING") & text.rlike(DECIMAL_PATTERN), parse_price_text(text))

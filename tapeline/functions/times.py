@@ -21,20 +21,21 @@ DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 def parse_event_time(text: Column) -> Column:
     """Parse ``yyyy-M-d H:m:s.f`` (1-6 fraction digits, unpadded allowed) to TIMESTAMP_NTZ.
 
-    Returns null for any other text or an impossible date or time of day.
+    Returns null for any other text or an impossible date or time of day. The
+    text is validated once; the parts come from one split of the validated
+    text, shared by every argument below.
     """
+    parts = F.when(text.rlike(EVENT_TIME_PATTERN), F.split(text, "[-: .]", -1))
 
     def part(i: int) -> Column:
-        return F.regexp_extract(text, EVENT_TIME_PATTERN, i)
-
-    ok = text.rlike(EVENT_TIME_PATTERN)
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
-    seconds = F.concat(part(6), F.lit("."), part(7)).cast("decimal(8,6)")
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    made = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), hour, minute, seconds
+        return F.get(parts, F.lit(i))
+
+    second = part(5).cast("int")
+    seconds = F.when(second <= 59, F.concat(part(5), F.lit("."), part(6)).cast("decimal(8,6)"))
+    return F.try_make_timestamp_ntz(
+        part(0).cast("int"), part(1).cast("int"), part(2).cast("int"),
+        part(3).cast("int"), part(4).cast("int"), seconds,
     )
-    return F.when(ok & in_range, made)
 
 
 def parse_date_text(text: Column) -> Column:

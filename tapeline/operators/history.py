@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LATEST = F.struct("updated_tm", "seq")
+
+def latest_first() -> Column:
+    """Order of status rows: time, then log sequence."""
+    return F.struct("updated_tm", "seq")
 
 
 def job_id(job_name: Column, updated_tm: Column) -> Column:
@@ -28,7 +31,7 @@ def history_rows(status_events: DataFrame) -> DataFrame:
 def latest_job_status(history: DataFrame) -> DataFrame:
     """Latest status and its time for every job id, with the number of rows logged."""
     latest = history.groupBy("job_id").agg(
-        F.max_by(F.struct("status", "updated_tm"), LATEST).alias("_last"),
+        F.max_by(F.struct("status", "updated_tm"), latest_first()).alias("_last"),
         F.count(F.lit(1)).alias("events"),
     )
     return latest.select("job_id", "_last.status", "_last.updated_tm", "events")
@@ -48,7 +51,7 @@ def job_failure_summary(status_events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("status") == "failed", 1)).alias("failures"),
         F.count(F.when(F.col("status") == "success", 1)).alias("successes"),
-        F.max_by("status", LATEST).alias("final_status"),
+        F.max_by("status", latest_first()).alias("final_status"),
         F.min("updated_tm").alias("first_tm"),
         F.max("updated_tm").alias("last_tm"),
     )
@@ -60,7 +63,7 @@ def jobs_without_success(status_events: DataFrame) -> DataFrame:
         job_id(F.col("job_name"), F.col("updated_tm")).alias("job_id"), "status", "updated_tm", "seq", "message"
     )
     latest = rows.groupBy("job_id").agg(
-        F.max_by(F.struct("status", "updated_tm", "message"), LATEST).alias("_last"),
+        F.max_by(F.struct("status", "updated_tm", "message"), latest_first()).alias("_last"),
         F.count(F.lit(1)).alias("events"),
     )
     return latest.where(F.col("_last.status") == "failed").select(

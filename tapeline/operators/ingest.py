@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.fields import (
     field,
+    json_key,
     json_integer,
     json_price,
     json_string,
@@ -112,23 +113,29 @@ def ingest_json(lines: DataFrame) -> DataFrame:
     ``T`` or ``Q`` is ``unknown_type``; any missing or invalid required key is
     ``bad_field``.
     """
+    keys = ["event_type", "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
+            "price", "size", "bid_pr", "bid_size", "ask_pr", "ask_size"]
     docs = lines.select(*_LINE, parse_json_object(F.col("line")).alias("_doc"))
-    doc = F.col("_doc")
-    typed = docs.select(
+    # Each key is looked up in the document once; the typed readings below
+    # work on these small values.
+    values = docs.select(
+        *_LINE, F.col("_doc").isNull().alias("_malformed"), *[json_key(F.col("_doc"), k).alias(k) for k in keys]
+    )
+    typed = values.select(
         *_LINE,
-        doc.isNull().alias("_malformed"),
-        json_string(doc, "event_type").alias("rec_type"),
-        parse_date_text(json_string(doc, "trade_dt")).alias("trade_dt"),
-        json_string(doc, "symbol").alias("symbol"),
-        parse_event_time(json_string(doc, "event_tm")).alias("event_tm"),
-        json_integer(doc, "event_seq_nb", "bigint").alias("event_seq_nb"),
-        json_string(doc, "exchange").alias("exchange"),
-        json_price(doc, "price").alias("_t_price"),
-        json_integer(doc, "size", "int").alias("_t_size"),
-        json_price(doc, "bid_pr").alias("_b_price"),
-        json_integer(doc, "bid_size", "int").alias("_b_size"),
-        json_price(doc, "ask_pr").alias("_ask_price"),
-        json_integer(doc, "ask_size", "int").alias("_ask_size"),
+        "_malformed",
+        json_string(F.col("event_type")).alias("rec_type"),
+        parse_date_text(json_string(F.col("trade_dt"))).alias("trade_dt"),
+        json_string(F.col("symbol")).alias("symbol"),
+        parse_event_time(json_string(F.col("event_tm"))).alias("event_tm"),
+        json_integer(F.col("event_seq_nb"), "bigint").alias("event_seq_nb"),
+        json_string(F.col("exchange")).alias("exchange"),
+        json_price(F.col("price")).alias("_t_price"),
+        json_integer(F.col("size"), "int").alias("_t_size"),
+        json_price(F.col("bid_pr")).alias("_b_price"),
+        json_integer(F.col("bid_size"), "int").alias("_b_size"),
+        json_price(F.col("ask_pr")).alias("_ask_price"),
+        json_integer(F.col("ask_size"), "int").alias("_ask_size"),
     )
     is_t = F.col("rec_type") == "T"
     parsed = typed.select(

@@ -10,8 +10,21 @@ from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table, stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """One input table, stored as ``<root>/<name>.parquet``, spread over the cluster."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a coarse input at least one partition per core.
+
+    A table stored as a few large row groups scans as a few tasks, leaving
+    most cores idle for the map side of every job. Below the cluster's default
+    parallelism the rows are dealt round-robin to that many partitions; a
+    large input already has more partitions and is left as it is. Filters and
+    column pruning still reach the scan beneath the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def scratch_root(spark: SparkSession) -> str:
