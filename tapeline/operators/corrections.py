@@ -96,8 +96,8 @@ def attach_price_versions(trades: DataFrame) -> DataFrame:
 
 def correction_audit(events: DataFrame) -> DataFrame:
     """Events whose versions disagree: counts, first and final price, arrival range."""
-    rows = own_values(with_known_series(events).select(*EVENT, *VALUES, "arrival_tm"))
-    # One row per distinct value tuple first; nulls group together.
+    rows = with_known_series(events).select(*EVENT, *VALUES, "arrival_tm")
+    # One row per distinct tuple of all six value columns first; nulls group together.
     tuples = rows.groupBy(*EVENT, *VALUES).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("arrival_tm").alias("first_at"),

@@ -208,3 +208,201 @@ SELECT trade_dt, exchange, count(DISTINCT symbol) AS symbols
 FROM market_events WHERE symbol IS NOT NULL AND exchange IS NOT NULL
 GROUP BY ALL
 """
+
+_OWN = """
+CASE WHEN rec_type = 'T' THEN trade_price ELSE bid_price END AS p1,
+CASE WHEN rec_type = 'T' THEN trade_size ELSE bid_size END AS s1,
+CASE WHEN rec_type <> 'T' THEN ask_price END AS p2,
+CASE WHEN rec_type <> 'T' THEN ask_size END AS s2
+"""
+
+EOD_LOAD = """
+SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb,
+       CASE WHEN rec_type = 'T' THEN trade_price END AS trade_price,
+       CASE WHEN rec_type = 'T' THEN trade_size END AS trade_size,
+       CASE WHEN rec_type <> 'T' THEN bid_price END AS bid_price,
+       CASE WHEN rec_type <> 'T' THEN bid_size END AS bid_size,
+       CASE WHEN rec_type <> 'T' THEN ask_price END AS ask_price,
+       CASE WHEN rec_type <> 'T' THEN ask_size END AS ask_size,
+       arrival_tm
+FROM (SELECT *, """ + _OWN + """ FROM market_events
+      WHERE symbol IS NOT NULL AND exchange IS NOT NULL AND partition IN ('T', 'Q'))
+QUALIFY row_number() OVER (
+  PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
+  ORDER BY arrival_tm DESC, p1 DESC NULLS LAST, s1 DESC NULLS LAST, p2 DESC NULLS LAST, s2 DESC NULLS LAST) = 1
+"""
+
+ATTACH_PRICE_VERSIONS = """
+WITH t AS (SELECT * FROM market_events WHERE rec_type = 'T' AND symbol IS NOT NULL AND exchange IS NOT NULL)
+SELECT t.trade_dt, t.symbol, t.exchange, t.event_tm, t.event_seq_nb, t.trade_price, s.trade_prices
+FROM t JOIN (
+  SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb,
+         coalesce(list_sort(list_distinct(list(trade_price) FILTER (WHERE trade_price IS NOT NULL))), []) AS trade_prices
+  FROM t GROUP BY ALL
+) s USING (trade_dt, symbol, exchange, event_tm, event_seq_nb)
+"""
+
+CORRECTION_AUDIT = """
+WITH ev AS (SELECT *, """ + _OWN + """ FROM market_events WHERE symbol IS NOT NULL AND exchange IS NOT NULL),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
+           ORDER BY arrival_tm, p1 NULLS FIRST, s1 NULLS FIRST, p2 NULLS FIRST, s2 NULLS FIRST) AS up,
+         row_number() OVER (PARTITION BY rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb
+           ORDER BY arrival_tm DESC, p1 DESC NULLS LAST, s1 DESC NULLS LAST, p2 DESC NULLS LAST, s2 DESC NULLS LAST) AS down
+  FROM ev
+)
+SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb,
+       count(*) AS versions,
+       count(DISTINCT (trade_price, trade_size, bid_price, bid_size, ask_price, ask_size)) AS distinct_values,
+       max(p1) FILTER (WHERE up = 1) AS first_price,
+       max(p1) FILTER (WHERE down = 1) AS final_price,
+       min(arrival_tm) AS first_arrival, max(arrival_tm) AS last_arrival
+FROM ranked GROUP BY ALL
+HAVING count(DISTINCT (trade_price, trade_size, bid_price, bid_size, ask_price, ask_size)) > 1
+"""
+
+RESEND_REPORT = """
+WITH ev AS (SELECT * FROM market_events WHERE symbol IS NOT NULL AND exchange IS NOT NULL),
+classified AS (
+  SELECT e.batch_id, e.arrival_tm,
+         CASE
+           WHEN NOT EXISTS (
+             SELECT 1 FROM ev o WHERE o.rec_type = e.rec_type AND o.trade_dt = e.trade_dt AND o.symbol = e.symbol
+               AND o.exchange = e.exchange AND o.event_tm = e.event_tm AND o.event_seq_nb = e.event_seq_nb
+               AND o.arrival_tm < e.arrival_tm) THEN 'new'
+           WHEN EXISTS (
+             SELECT 1 FROM ev o WHERE o.rec_type = e.rec_type AND o.trade_dt = e.trade_dt AND o.symbol = e.symbol
+               AND o.exchange = e.exchange AND o.event_tm = e.event_tm AND o.event_seq_nb = e.event_seq_nb
+               AND o.arrival_tm < e.arrival_tm
+               AND o.trade_price IS NOT DISTINCT FROM e.trade_price AND o.trade_size IS NOT DISTINCT FROM e.trade_size
+               AND o.bid_price IS NOT DISTINCT FROM e.bid_price AND o.bid_size IS NOT DISTINCT FROM e.bid_size
+               AND o.ask_price IS NOT DISTINCT FROM e.ask_price AND o.ask_size IS NOT DISTINCT FROM e.ask_size) THEN 'resend'
+           ELSE 'changed'
+         END AS kind
+  FROM ev e
+)
+SELECT batch_id, max(arrival_tm) AS arrival_tm, count(*) AS rows,
+       count(*) FILTER (WHERE kind = 'new') AS new_events,
+       count(*) FILTER (WHERE kind = 'resend') AS resends,
+       count(*) FILTER (WHERE kind = 'changed') AS changed
+FROM classified GROUP BY batch_id
+"""
+
+LANDING_VALIDATION = """
+SELECT 'partition_mismatch' AS rule, count(*) FILTER (WHERE partition IS DISTINCT FROM rec_type) AS violations FROM market_events
+UNION ALL SELECT 'null_key', count(*) FILTER (WHERE symbol IS NULL OR exchange IS NULL) FROM market_events
+UNION ALL SELECT 'trade_missing_price', count(*) FILTER (WHERE rec_type = 'T' AND (trade_price IS NULL OR trade_size IS NULL)) FROM market_events
+UNION ALL SELECT 'trade_has_quote', count(*) FILTER (WHERE rec_type = 'T' AND (bid_price IS NOT NULL OR bid_size IS NOT NULL OR ask_price IS NOT NULL OR ask_size IS NOT NULL)) FROM market_events
+UNION ALL SELECT 'quote_missing_side', count(*) FILTER (WHERE rec_type = 'Q' AND (bid_price IS NULL OR bid_size IS NULL OR ask_price IS NULL OR ask_size IS NULL)) FROM market_events
+UNION ALL SELECT 'quote_has_trade', count(*) FILTER (WHERE rec_type = 'Q' AND (trade_price IS NOT NULL OR trade_size IS NOT NULL)) FROM market_events
+UNION ALL SELECT 'crossed_quote', count(*) FILTER (WHERE rec_type = 'Q' AND bid_price > ask_price) FROM market_events
+UNION ALL SELECT 'nonpositive', count(*) FILTER (WHERE trade_price <= 0 OR trade_size <= 0 OR bid_price <= 0 OR bid_size <= 0 OR ask_price <= 0 OR ask_size <= 0) FROM market_events
+UNION ALL SELECT 'exact_repeat', count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM market_events)) FROM market_events
+"""
+
+SYMBOL_DAILY_ACTIVITY = """
+WITH raw AS (SELECT trade_dt, symbol, exchange, count(*) AS raw_rows FROM market_events GROUP BY ALL),
+kept AS (
+  SELECT trade_dt, symbol, exchange,
+         count(DISTINCT (event_tm, event_seq_nb)) FILTER (WHERE rec_type = 'T') AS trades,
+         count(DISTINCT (event_tm, event_seq_nb)) FILTER (WHERE rec_type = 'Q') AS quotes
+  FROM market_events WHERE symbol IS NOT NULL AND exchange IS NOT NULL GROUP BY ALL
+)
+SELECT r.trade_dt, r.symbol, r.exchange, r.raw_rows, coalesce(k.trades, 0) AS trades, coalesce(k.quotes, 0) AS quotes,
+       r.raw_rows / sum(r.raw_rows) OVER (PARTITION BY r.trade_dt) AS share
+FROM raw r LEFT JOIN kept k
+  ON r.trade_dt = k.trade_dt AND r.symbol IS NOT DISTINCT FROM k.symbol AND r.exchange IS NOT DISTINCT FROM k.exchange
+"""
+
+LAST_KNOWN_CLOSE = "WITH " + _CORRECTED + """
+SELECT s.trade_dt, c.symbol, c.exchange, c.trade_dt AS close_dt, c.close_price,
+       CAST((SELECT count(*) FROM sessions g WHERE g.trade_dt > c.trade_dt AND g.trade_dt < s.trade_dt) AS INTEGER) AS gap_sessions
+FROM sessions s JOIN closes c ON c.trade_dt < s.trade_dt
+QUALIFY row_number() OVER (PARTITION BY s.trade_dt, c.symbol, c.exchange ORDER BY c.trade_dt DESC) = 1
+"""
+
+PRIOR_DAY_CLOSE_TRAILING_AVG = "WITH " + _CORRECTED + """,
+averaged AS (
+  SELECT *, CAST(sum(trade_price) OVER w AS DOUBLE) / count(trade_price) OVER w AS last_pr
+  FROM trades
+  WINDOW w AS (PARTITION BY trade_dt, symbol ORDER BY event_tm
+               RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND CURRENT ROW)
+),
+trail AS (
+  SELECT trade_dt, symbol, exchange, arg_max({'p': last_pr}, (event_tm, event_seq_nb)).p AS close_price
+  FROM averaged GROUP BY ALL
+)
+SELECT s.next_dt AS trade_dt, t.symbol, t.exchange, t.trade_dt AS close_dt, t.close_price
+FROM trail t JOIN sessions s USING (trade_dt) WHERE s.next_dt IS NOT NULL
+"""
+
+QUOTE_TRADE_TIMELINE = "WITH " + _CORRECTED + """,
+averaged AS (
+  SELECT *, CAST(sum(trade_price) OVER w AS DOUBLE) / count(trade_price) OVER w AS mov_avg_pr
+  FROM trades
+  WINDOW w AS (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm
+               RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND CURRENT ROW)
+),
+timeline AS (
+  SELECT 'T' AS rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price,
+         NULL::DECIMAL(18,6) AS bid_price, NULL::DECIMAL(18,6) AS ask_price, mov_avg_pr,
+         {'p': trade_price, 'm': mov_avg_pr} AS last_trade, 0 AS kind
+  FROM averaged
+  UNION ALL
+  SELECT 'Q', trade_dt, symbol, exchange, event_tm, event_seq_nb, NULL, bid_price, ask_price, NULL, NULL, 1 FROM quotes
+)
+SELECT rec_type, trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price, bid_price, ask_price,
+       filled.p AS last_trade_price, filled.m AS last_mov_avg_pr
+FROM (
+  SELECT *, last_value(last_trade IGNORE NULLS) OVER (
+    PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm, kind, event_seq_nb
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filled
+  FROM timeline
+)
+"""
+
+BEST_BID_OFFER = "WITH " + _CORRECTED + """,
+venues AS (SELECT DISTINCT trade_dt, symbol, exchange AS venue FROM quotes),
+probes AS (
+  SELECT q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb, v.venue
+  FROM quotes q JOIN venues v ON v.trade_dt = q.trade_dt AND v.symbol = q.symbol AND v.venue <> q.exchange
+),
+instants AS (
+  SELECT * FROM quotes
+  QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb DESC) = 1
+),
+others AS (
+  SELECT p.trade_dt, p.symbol, p.exchange, p.event_tm, p.event_seq_nb, i.bid_price, i.ask_price,
+         i.event_tm IS NOT NULL AS seen
+  FROM probes p ASOF LEFT JOIN instants i
+    ON p.trade_dt = i.trade_dt AND p.symbol = i.symbol AND p.venue = i.exchange AND p.event_tm >= i.event_tm
+),
+all_sides AS (
+  SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, bid_price, ask_price, true AS seen FROM quotes
+  UNION ALL SELECT * FROM others
+)
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, max(bid_price) AS best_bid, min(ask_price) AS best_ask,
+       CAST(count(*) FILTER (WHERE seen) AS INTEGER) AS exchanges
+FROM all_sides GROUP BY ALL
+"""
+
+QUOTES_WITHOUT_TRADE = """
+SELECT trade_dt, symbol, exchange, count(*) AS quotes,
+       count(*) FILTER (WHERE last_trade_price IS NULL) AS no_trade,
+       count(*) FILTER (WHERE bid_pr_mv IS NULL) AS no_close
+FROM (""" + ENRICHED_QUOTES + """) GROUP BY ALL
+"""
+
+PREVIEW_ENRICHED_QUOTES = "SELECT * FROM (" + ENRICHED_QUOTES + """)
+ORDER BY trade_dt, symbol, exchange, event_tm, event_seq_nb LIMIT 20
+"""
+
+ENRICH_QUOTES_FOR_DAY = "SELECT * FROM (" + ENRICHED_QUOTES + """)
+WHERE trade_dt = (SELECT max(trade_dt) FROM market_events)
+"""
+
+SELECT_TRADES_FOR_DAY = """
+SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price FROM market_events
+WHERE partition = 'T' AND trade_dt = (SELECT max(trade_dt) FROM market_events)
+"""

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from tapeline.operators import analytics as A
+from tapeline.plans import daily as D
 from tapeline.plans import market as M
 from tapeline.plans import market_sql as S
 
@@ -31,6 +32,20 @@ CASES = {
     "late_arrival_report": (M.late_arrival_report, S.LATE_ARRIVAL_REPORT),
     "approx_distinct_symbols": (M.approx_distinct_symbols, S.APPROX_DISTINCT_SYMBOLS),
     "enrich_quotes": (M.enriched, S.ENRICHED_QUOTES),
+    "eod_load": (D.eod_load, S.EOD_LOAD),
+    "attach_price_versions": (M.attach_price_versions, S.ATTACH_PRICE_VERSIONS),
+    "correction_audit": (M.correction_audit, S.CORRECTION_AUDIT),
+    "resend_report": (M.resend_report, S.RESEND_REPORT),
+    "landing_validation": (M.landing_validation, S.LANDING_VALIDATION),
+    "symbol_daily_activity": (M.symbol_daily_activity, S.SYMBOL_DAILY_ACTIVITY),
+    "last_known_close": (M.last_known_close, S.LAST_KNOWN_CLOSE),
+    "prior_day_close_trailing_avg": (M.prior_day_close_trailing_avg, S.PRIOR_DAY_CLOSE_TRAILING_AVG),
+    "quote_trade_timeline": (M.quote_trade_timeline, S.QUOTE_TRADE_TIMELINE),
+    "best_bid_offer": (M.best_bid_offer, S.BEST_BID_OFFER),
+    "quotes_without_trade": (M.quotes_without_trade, S.QUOTES_WITHOUT_TRADE),
+    "preview_enriched_quotes": (M.preview_enriched_quotes, S.PREVIEW_ENRICHED_QUOTES),
+    "enrich_quotes_for_day": (M.enrich_quotes_for_day, S.ENRICH_QUOTES_FOR_DAY),
+    "select_trades_for_day": (M.select_trades_for_day, S.SELECT_TRADES_FOR_DAY),
 }
 
 
