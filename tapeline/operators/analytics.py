@@ -11,6 +11,7 @@ from tapeline.functions.times import slice_start
 from tapeline.operators.closes import last_trade_order, prior_day_close
 from tapeline.operators.series import asof_fill, forward_fill, moving_average
 from tapeline.schema import ENRICHED_COLUMNS, KEY, SERIES
+from tapeline.sources.tables import cut_lineage
 
 
 def trade_moving_avg(trades: DataFrame) -> DataFrame:
@@ -60,14 +61,21 @@ def price_movement(quotes: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
-def enrich_quotes(trades: DataFrame, quotes: DataFrame, days: DataFrame, closes: DataFrame | None = None) -> DataFrame:
+def enrich_quotes(
+    trades: DataFrame, quotes: DataFrame, days: DataFrame, closes: DataFrame | None = None, stage: bool = True
+) -> DataFrame:
     """The flagship: one row per quote with the latest trade price, the latest trade's
     30-minute average, and bid and ask movement from the prior session's close.
 
     ``trades`` and ``quotes`` are corrected; ``days`` the sessions. ``closes``
-    may be passed when the trades given cover only part of the history.
+    may be passed when the trades given cover only part of the history. With
+    ``stage``, the trades with their averages are materialised to the shared
+    checkpoint folder first (the moving-average table), so the as-of scan and
+    its slice summary read them instead of recomputing them.
     """
     averaged = moving_average(trades.select(*KEY, "trade_price"), SERIES, "trade_price", "mov_avg_pr")
+    if stage:
+        averaged = cut_lineage(averaged)
     matched = asof_fill(
         quotes.select(*KEY, "bid_price", "bid_size", "ask_price", "ask_size"),
         averaged,

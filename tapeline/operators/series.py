@@ -77,16 +77,18 @@ def moving_average(
     rows = entries.unionByName(exits, allowMissingColumns=True).withColumn(
         _SLICE, time_slice(F.col("_at"), slice_minutes)
     )
+    # Slice totals come from the rows themselves (combined map-side), so the
+    # window below is computed once.
+    totals = rows.groupBy(*by, _SLICE).agg(F.sum("_amt").alias("_amt"), F.sum("_n").alias("_n"))
+    prefix = _carry_in(totals, by, ["_amt", "_n"], "sum")
     # Running totals inside each slice: all rows at the same instant are peers.
     local = Window.partitionBy(*by, _SLICE).orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
-    rows = rows.select(
+    windowed = rows.select(
         "*",
         F.sum("_amt").over(local).alias("_local_amt"),
         F.sum("_n").over(local).alias("_local_n"),
     )
-    totals = rows.groupBy(*by, _SLICE).agg(F.sum("_amt").alias("_amt"), F.sum("_n").alias("_n"))
-    prefix = _carry_in(totals, by, ["_amt", "_n"], "sum")
-    joined = rows.where("_entry").join(prefix, [*by, _SLICE], "left")
+    joined = windowed.where("_entry").join(prefix, [*by, _SLICE], "left")
     # A sum over only null values is null: count it as zero.
     total_amt = F.coalesce(F.col("_local_amt"), F.lit(0)) + F.coalesce(F.col("_in__amt"), F.lit(0))
     total_n = F.coalesce(F.col("_local_n"), F.lit(0)) + F.coalesce(F.col("_in__n"), F.lit(0))
@@ -119,16 +121,18 @@ def asof_fill(
         .unionByName(left.select("*", F.lit(1).alias("_side")), allowMissingColumns=True)
         .withColumn(_SLICE, time_slice(F.col(time_col), slice_minutes))
     )
-    order = Window.partitionBy(*by, _SLICE).orderBy(time_col, "_side", seq_col)
-    rows = rows.withColumn(
-        "_fill", F.last("_r", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    # Last right row of each slice: the fill value at the slice's final row.
+    # Last right row of each slice, taken from the rows before the window
+    # (max_by skips the left rows, whose ordering is null).
+    is_right = F.col("_side") == 0
     ends = rows.groupBy(*by, _SLICE).agg(
-        F.max_by("_fill", F.struct(time_col, "_side", seq_col)).alias("_fill")
+        F.max_by("_r", F.when(is_right, F.struct(time_col, seq_col))).alias("_fill")
     )
     carry = _carry_in(ends, by, ["_fill"], "last")
-    filled = rows.where(F.col("_side") == 1).join(carry, [*by, _SLICE], "left")
+    order = Window.partitionBy(*by, _SLICE).orderBy(time_col, "_side", seq_col)
+    windowed = rows.withColumn(
+        "_fill", F.last("_r", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    filled = windowed.where(F.col("_side") == 1).join(carry, [*by, _SLICE], "left")
     match = F.coalesce(F.col("_fill"), F.col("_in__fill"))
     return filled.select(*left.columns, *[match[c].alias(c) for c in right_cols])
 
@@ -149,15 +153,16 @@ def forward_fill(
     """
     by = list(by)
     rows = rows.withColumn(_SLICE, time_slice(F.col(time_col), slice_minutes))
-    order = Window.partitionBy(*by, _SLICE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     tmp = [f"_f{i}" for i in range(len(cols))]
-    rows = rows.select("*", *[F.last(c, ignorenulls=True).over(order).alias(t) for c, t in zip(cols, tmp)])
+    # Last non-null value of each column per slice, from the rows themselves.
     ends = rows.groupBy(*by, _SLICE).agg(
-        *[F.max_by(t, F.struct(*order_cols)).alias(t) for t in tmp]
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order_cols))).alias(t) for c, t in zip(cols, tmp)]
     )
     carry = _carry_in(ends, by, tmp, "last")
-    filled = rows.join(carry, [*by, _SLICE], "left")
-    keep = [c for c in rows.columns if c not in tmp and c != _SLICE]
+    order = Window.partitionBy(*by, _SLICE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    windowed = rows.select("*", *[F.last(c, ignorenulls=True).over(order).alias(t) for c, t in zip(cols, tmp)])
+    filled = windowed.join(carry, [*by, _SLICE], "left")
+    keep = [c for c in rows.columns if c != _SLICE]
     return filled.select(
         *keep, *[F.coalesce(F.col(t), F.col(f"_in_{t}")).alias(o) for t, o in zip(tmp, out_cols)]
     )

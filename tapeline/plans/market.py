@@ -16,6 +16,7 @@ from tapeline.operators import closes as C
 from tapeline.operators import corrections as K
 from tapeline.schema import ENRICHED, ENRICHED_COLUMNS, KEY
 from tapeline.sources.tables import (
+    cut_lineage,
     new_location,
     path_exists,
     preview,
@@ -154,9 +155,23 @@ def prior_session_calendar(spark: SparkSession, root: str) -> DataFrame:
     return C.session_calendar(read_table(spark, root, "trading_days"))
 
 
+def corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Latest version of every landed trade and quote, materialised once.
+
+    This is the end-of-day table the analytics read; checkpointing it to the
+    shared folder lets every later branch scan it instead of re-correcting.
+    """
+    return cut_lineage(K.latest_version(eod_partitions(events(spark, root))))
+
+
+def eod_partitions(ev: DataFrame) -> DataFrame:
+    return ev.where(F.col("partition").isin("T", "Q"))
+
+
 def enriched(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship plan, not yet stored."""
-    return A.enrich_quotes(corrected_trades(spark, root), corrected_quotes(spark, root), trading_sessions(spark, root))
+    """The flagship plan over corrected trades and quotes, not yet stored."""
+    fixed = corrected(spark, root)
+    return A.enrich_quotes(K.latest_trades(fixed), K.latest_quotes(fixed), C.sessions(fixed))
 
 
 def enrich_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

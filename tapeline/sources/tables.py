@@ -122,6 +122,15 @@ def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (to ``spark.checkpoint.dir``) and cut its lineage."""
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared ``spark.checkpoint.dir``
+    folder and return it read back, cutting its lineage.
+
+    Unlike ``checkpoint()`` on an unpersisted frame, the plan runs once; the
+    stored table keeps column pruning and filter pushdown for its readers, and
+    survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
