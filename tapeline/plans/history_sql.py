@@ -30,3 +30,10 @@ SELECT job_id, updated_tm, events, last_message FROM (
   FROM history GROUP BY job_id
 ) WHERE status = 'failed'
 """
+
+JOB_STATUS_LOOKUP = "WITH " + _HISTORY + """
+SELECT job_id, arg_max(status, (updated_tm, seq)) AS status, max(updated_tm) AS updated_tm, count(*) AS events
+FROM history
+WHERE job_id = (SELECT job_id FROM history ORDER BY seq DESC LIMIT 1)
+GROUP BY job_id
+"""

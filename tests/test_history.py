@@ -15,6 +15,7 @@ CASES = {
     "latest_job_status": (H.latest_job_status, S.LATEST_JOB_STATUS),
     "job_failure_summary": (H.job_failure_summary, S.JOB_FAILURE_SUMMARY),
     "jobs_without_success": (H.jobs_without_success, S.JOBS_WITHOUT_SUCCESS),
+    "job_status_lookup": (H.job_status_lookup, S.JOB_STATUS_LOOKUP),
 }
 
 
