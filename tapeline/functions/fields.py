@@ -43,6 +43,13 @@ def json_key(doc: Column, key: str) -> Column:
     return F.try_variant_get(doc, f"$.{key}", "variant")
 
 
+def extract_json_fields(line: Column, keys: list[str]) -> Column:
+    """A struct of the given top-level keys (as VARIANT values) of a one-object JSON line;
+    null for a line that is not exactly one JSON object. Keys match case-sensitively."""
+    doc = parse_json_object(line)
+    return F.when(doc.isNotNull(), F.struct(*[json_key(doc, k).alias(k) for k in keys]))
+
+
 def json_type(value: Column) -> Column:
     """Variant type name of a value: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (JSON null)..."""
     return F.schema_of_variant(value)

@@ -32,3 +32,16 @@ def parse_price_text(text: Column) -> Column:
 def parse_integer_text(text: Column, type_name: str) -> Column:
     """An integer numeral (white space around it ignored) that fits ``type_name``."""
     return F.when(text.rlike(INTEGER_PATTERN), F.trim(text, F.lit("\t\n\u000b\f\r ")).try_cast(type_name))
+
+
+def cast_numbers(df, types: dict[str, str]):
+    """Parse text columns to numbers by name: ``price`` gives DECIMAL(18,6), any
+    other type name an integer of that type; invalid text gives null."""
+    return df.select(
+        *[
+            (parse_price_text(F.col(c)) if types.get(c) == "price" else parse_integer_text(F.col(c), types[c])).alias(c)
+            if c in types
+            else F.col(c)
+            for c in df.columns
+        ]
+    )

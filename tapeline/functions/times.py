@@ -43,6 +43,11 @@ def parse_date_text(text: Column) -> Column:
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-M-d"))
 
 
+def parse_trade_date(text: Column, feed: str) -> Column:
+    """Trade date of a feed field: the date of a send time (CSV) or a date text (JSON)."""
+    return F.to_date(parse_event_time(text)) if feed == "csv" else parse_date_text(text)
+
+
 def ntz_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, read as wall-clock time."""
     return (

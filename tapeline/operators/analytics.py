@@ -53,7 +53,7 @@ def price_movement(quotes: DataFrame, closes: DataFrame) -> DataFrame:
     repeats a quote. Adaptive execution broadcasts it when its measured size
     allows and splits a hot series otherwise.
     """
-    joined = quotes.join(closes.select(*SERIES, "close_price"), SERIES, "left")
+    joined = join_prior_close(quotes, closes)
     return joined.select(
         "*",
         (F.col("bid_price") - F.col("close_price")).alias("bid_pr_mv"),
@@ -87,19 +87,32 @@ def enrich_quotes(
     return price_movement(matched, closes).select(ENRICHED_COLUMNS)
 
 
+def union_timeline(quotes: DataFrame, trades_with_avg: DataFrame) -> DataFrame:
+    """Quotes (tagged Q) and averaged trades (tagged T) in one frame, by column name;
+    each side's missing columns are null."""
+    trades = trades_with_avg.select(
+        F.lit("T").alias("rec_type"), *KEY, "trade_price", "mov_avg_pr",
+        F.struct("trade_price", "mov_avg_pr").alias("_trade"),
+    )
+    return trades.unionByName(
+        quotes.select(F.lit("Q").alias("rec_type"), *KEY, "bid_price", "ask_price"), allowMissingColumns=True
+    )
+
+
+def join_prior_close(quotes: DataFrame, closes: DataFrame) -> DataFrame:
+    """Left join of quotes to their series' prior close; no close gives null."""
+    return quotes.join(closes.select(*SERIES, "close_price"), SERIES, "left")
+
+
 def quote_trade_timeline(trades_with_avg: DataFrame, quotes: DataFrame) -> DataFrame:
     """Trades (tagged T) and quotes (tagged Q) of each series in one order, with the
     last trade's price and average carried onto every row.
 
     Order: ``event_tm``, then trades before quotes, then ``event_seq_nb``.
     """
-    trades = trades_with_avg.select(
-        F.lit("T").alias("rec_type"), *KEY, "trade_price", "mov_avg_pr",
-        F.struct("trade_price", "mov_avg_pr").alias("_trade"),
+    rows = union_timeline(quotes, trades_with_avg).withColumn(
+        "_kind", F.when(F.col("rec_type") == "T", 0).otherwise(1)
     )
-    rows = trades.unionByName(
-        quotes.select(F.lit("Q").alias("rec_type"), *KEY, "bid_price", "ask_price"), allowMissingColumns=True
-    ).withColumn("_kind", F.when(F.col("rec_type") == "T", 0).otherwise(1))
     filled = forward_fill(rows, SERIES, ["event_tm", "_kind", "event_seq_nb"], ["_trade"], ["_last"])
     return filled.select(
         "rec_type", *KEY, "trade_price", "bid_price", "ask_price",

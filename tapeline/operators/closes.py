@@ -67,8 +67,16 @@ def _to_next_session(closes: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def prior_day_close(trades: DataFrame, days: DataFrame) -> DataFrame:
-    """Each series' closing trade price, dated to the next session that uses it."""
+def prior_day_close(trades: DataFrame, days: DataFrame, method: str = "last_trade") -> DataFrame:
+    """Each series' close, dated to the next session that uses it.
+
+    ``last_trade`` (default) is the price of the series' last trade;
+    ``trailing_avg`` is the symbol-wide 30-minute average at that trade.
+    """
+    if method == "trailing_avg":
+        return prior_day_close_trailing_avg(trades, days)
+    if method != "last_trade":
+        raise ValueError(f"unknown close method: {method}")
     return _to_next_session(daily_close(trades), days)
 
 

@@ -166,3 +166,13 @@ def forward_fill(
     return filled.select(
         *keep, *[F.coalesce(F.col(t), F.col(f"_in_{t}")).alias(o) for t, o in zip(tmp, out_cols)]
     )
+
+
+def moving_avg(trades: DataFrame, by: Sequence[str], minutes: int = 30, out: str = "mov_avg_pr") -> DataFrame:
+    """Trades with the mean ``trade_price`` of their ``by`` group over the last ``minutes``."""
+    return moving_average(trades, by, "trade_price", out, minutes=minutes)
+
+
+def asof_join(left: DataFrame, right: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Backward, left-outer as-of join on ``event_tm`` with no age limit (see ``asof_fill``)."""
+    return asof_fill(left, right, by, values)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tapeline.operators import analytics as A
 from tapeline.operators import closes as C
 from tapeline.operators import corrections as K
+from tapeline.operators import selection as S
 from tapeline.schema import ENRICHED, ENRICHED_COLUMNS, KEY
 from tapeline.sources.tables import (
     cut_lineage,
@@ -105,11 +106,7 @@ def select_trades_for_day(spark: SparkSession, root: str, day=None) -> DataFrame
     partitioned landing store, row-group filters on a single file).
     """
     day = A.as_date(day) if day is not None else latest_session(spark, root)
-    return (
-        events(spark, root)
-        .where((F.col("partition") == "T") & (F.col("trade_dt") == F.lit(day)))
-        .select(*KEY, "trade_price")
-    )
+    return S.project_trades(S.filter_trade_date(events(spark, root).where(F.col("partition") == "T"), day))
 
 
 # Series analytics ----------------------------------------------------------
@@ -184,15 +181,14 @@ def enrich_quotes(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def enriched_for_day(spark: SparkSession, root: str, day) -> DataFrame:
     """The flagship for one date. Trades and quotes are read for that date only;
     the closes come from the prior session, found over the whole history."""
-    day = F.lit(A.as_date(day))
+    day = A.as_date(day)
     days = trading_sessions(spark, root)
     trades = corrected_trades(spark, root)
-    prior = days.where(F.col("trade_dt") == day).select(F.col("prior_dt").alias("trade_dt"))
-    # One date: the join keeps just the prior session's trades (dynamic pruning on a partitioned store).
-    closes = C.prior_day_close(trades.join(F.broadcast(prior), "trade_dt", "left_semi"), days)
+    # Only the prior session's trades feed the closes (dynamic pruning on a partitioned store).
+    closes = C.prior_day_close(S.filter_prior_day(trades, day, days), days)
     return A.enrich_quotes(
-        trades.where(F.col("trade_dt") == day),
-        corrected_quotes(spark, root).where(F.col("trade_dt") == day),
+        S.filter_trade_date(trades, day),
+        S.filter_trade_date(corrected_quotes(spark, root), day),
         days,
         closes=closes,
     )

@@ -87,6 +87,12 @@ def write_landing(events: DataFrame, path: str) -> None:
     )
 
 
+def write_partitioned(events: DataFrame, path: str, batch_id: str) -> None:
+    """Write one delivery batch of ingested events to the landing store at ``path``,
+    replacing that batch's folder only."""
+    write_landing(events.withColumn("batch_id", F.lit(batch_id)), path)
+
+
 def scan_partition(spark: SparkSession, path: str, tag: str, schema: T.StructType) -> DataFrame:
     """Read only the ``partition=<tag>`` folders of a landing store (partition pruning)."""
     return (
