@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from tapeline.operators import analytics as A
 from tapeline.operators import corrections as K
 from tapeline.plans import eod
 from tapeline.plans import history as H
@@ -119,4 +118,3 @@ def test_read_feed_files_round_trip(spark, root, tmp_path):
 def test_trade_bars_of_batch_job_cover_all_trades(spark, root):
     bars = M.trade_bars_30min(spark, root).toPandas()
     assert bars["trades"].sum() == M.corrected_trades(spark, root).count()
-    assert A.trade_bars is not None
