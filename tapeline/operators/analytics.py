@@ -211,6 +211,31 @@ def trade_bars(trades: DataFrame, minutes: int = 30) -> DataFrame:
     )
 
 
+def intraday_volume_profile(trades: DataFrame, minutes: int = 30) -> DataFrame:
+    """Average share of a series' daily volume traded in each bar of the day.
+
+    Per symbol, exchange and bar time (``HH:mm`` of the bar start), the share
+    of that day's volume is averaged over the sessions the series traded with
+    non-zero volume; a session without trades in the bar counts as zero.
+    Everything is aggregated map-side; no step holds a series in one task.
+    """
+    bars = trades.select(
+        *SERIES, F.date_format(slice_start(F.col("event_tm"), minutes), "HH:mm").alias("bar_time"), "trade_size"
+    )
+    per_bar = bars.groupBy(*SERIES, "bar_time").agg(F.sum("trade_size").alias("_v"))
+    per_day = trades.groupBy(*SERIES).agg(F.sum("trade_size").alias("_dv")).where(F.col("_dv") != 0)
+    sessions = per_day.groupBy("symbol", "exchange").agg(F.count(F.lit(1)).alias("sessions"))
+    shares = per_bar.join(per_day, SERIES).select(
+        "symbol", "exchange", "bar_time", (F.col("_v") / F.col("_dv")).alias("_share")
+    )
+    return (
+        shares.groupBy("symbol", "exchange", "bar_time")
+        .agg(F.sum("_share").alias("_sum"))
+        .join(sessions, ["symbol", "exchange"])
+        .select("symbol", "exchange", "bar_time", "sessions", (F.col("_sum") / F.col("sessions")).alias("avg_volume_share"))
+    )
+
+
 def top_symbols_by_volume(trades: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most traded symbols by volume per date over all exchanges (ties by symbol)."""
     volume = trades.groupBy("trade_dt", "symbol").agg(F.sum("trade_size").cast("long").alias("volume"))

@@ -303,6 +303,11 @@ def trade_bars_30min(spark: SparkSession, root: str) -> DataFrame:
     return A.trade_bars(corrected_trades(spark, root), 30)
 
 
+def intraday_volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Average share of daily volume per 30-minute bar of the day, per series, to plan order slicing."""
+    return A.intraday_volume_profile(corrected_trades(spark, root), 30)
+
+
 def top_symbols_by_volume(spark: SparkSession, root: str) -> DataFrame:
     return A.top_symbols_by_volume(corrected_trades(spark, root), 10)
 

@@ -406,3 +406,16 @@ SELECT_TRADES_FOR_DAY = """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price FROM market_events
 WHERE partition = 'T' AND trade_dt = (SELECT max(trade_dt) FROM market_events)
 """
+
+INTRADAY_VOLUME_PROFILE = "WITH " + _CORRECTED + """,
+bars AS (
+  SELECT trade_dt, symbol, exchange, strftime(time_bucket(INTERVAL 30 MINUTES, event_tm), '%H:%M') AS bar_time,
+         sum(trade_size) AS v
+  FROM trades GROUP BY ALL
+),
+days AS (SELECT trade_dt, symbol, exchange, sum(trade_size) AS dv FROM trades GROUP BY ALL HAVING sum(trade_size) <> 0),
+counts AS (SELECT symbol, exchange, count(*) AS sessions FROM days GROUP BY ALL)
+SELECT b.symbol, b.exchange, b.bar_time, c.sessions, sum(b.v / d.dv) / c.sessions AS avg_volume_share
+FROM bars b JOIN days d USING (trade_dt, symbol, exchange) JOIN counts c USING (symbol, exchange)
+GROUP BY b.symbol, b.exchange, b.bar_time, c.sessions
+"""

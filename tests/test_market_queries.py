@@ -46,6 +46,7 @@ CASES = {
     "preview_enriched_quotes": (M.preview_enriched_quotes, S.PREVIEW_ENRICHED_QUOTES),
     "enrich_quotes_for_day": (M.enrich_quotes_for_day, S.ENRICH_QUOTES_FOR_DAY),
     "select_trades_for_day": (M.select_trades_for_day, S.SELECT_TRADES_FOR_DAY),
+    "intraday_volume_profile": (M.intraday_volume_profile, S.INTRADAY_VOLUME_PROFILE),
 }
 
 
