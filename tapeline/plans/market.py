@@ -171,6 +171,22 @@ def enriched(spark: SparkSession, root: str) -> DataFrame:
     return A.enrich_quotes(K.latest_trades(fixed), K.latest_quotes(fixed), C.sessions(fixed))
 
 
+def regular_hours_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched quotes whose time lies within their date's session open and close.
+
+    Averages and last trades still see the whole day; only the quotes are
+    restricted. The calendar has one row per date, so it is broadcast.
+    """
+    calendar = read_table(spark, root, "trading_days").where(F.col("is_open"))
+    hours = F.broadcast(calendar.select("trade_dt", "session_open", "session_close"))
+    return (
+        enriched(spark, root)
+        .join(hours, "trade_dt")
+        .where(S.is_open_session(F.col("event_tm"), F.col("session_open"), F.col("session_close")))
+        .select(ENRICHED_COLUMNS)
+    )
+
+
 def enrich_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flagship job: enrich every quote and store the result partitioned by trade date."""
     out = out or new_location(spark, "enrich_quotes")

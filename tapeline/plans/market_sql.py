@@ -419,3 +419,8 @@ SELECT b.symbol, b.exchange, b.bar_time, c.sessions, sum(b.v / d.dv) / c.session
 FROM bars b JOIN days d USING (trade_dt, symbol, exchange) JOIN counts c USING (symbol, exchange)
 GROUP BY b.symbol, b.exchange, b.bar_time, c.sessions
 """
+
+REGULAR_HOURS_QUOTES = "SELECT e.* FROM (" + ENRICHED_QUOTES + """) e
+JOIN trading_days d ON d.trade_dt = e.trade_dt
+WHERE d.is_open AND e.event_tm >= d.session_open AND e.event_tm <= d.session_close
+"""

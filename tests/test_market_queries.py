@@ -47,6 +47,7 @@ CASES = {
     "enrich_quotes_for_day": (M.enrich_quotes_for_day, S.ENRICH_QUOTES_FOR_DAY),
     "select_trades_for_day": (M.select_trades_for_day, S.SELECT_TRADES_FOR_DAY),
     "intraday_volume_profile": (M.intraday_volume_profile, S.INTRADAY_VOLUME_PROFILE),
+    "regular_hours_quotes": (M.regular_hours_quotes, S.REGULAR_HOURS_QUOTES),
 }
 
 
