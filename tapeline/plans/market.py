@@ -194,11 +194,12 @@ def enrich_quotes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return read_stored(spark, out, ENRICHED)
 
 
-def enriched_for_day(spark: SparkSession, root: str, day) -> DataFrame:
+def enriched_for_day(spark: SparkSession, root: str, day, days: DataFrame | None = None) -> DataFrame:
     """The flagship for one date. Trades and quotes are read for that date only;
-    the closes come from the prior session, found over the whole history."""
+    the closes come from the prior session, found over the whole history.
+    ``days`` may carry the sessions already computed for a run over many dates."""
     day = A.as_date(day)
-    days = trading_sessions(spark, root)
+    days = days if days is not None else trading_sessions(spark, root)
     trades = corrected_trades(spark, root)
     # Only the prior session's trades feed the closes (dynamic pruning on a partitioned store).
     closes = C.prior_day_close(S.filter_prior_day(trades, day, days), days)
@@ -231,15 +232,17 @@ def backfill_enriched_quotes(spark: SparkSession, root: str, out: str | None = N
     done = set()
     if path_exists(spark, done_path):
         done = {r[0] for r in spark.read.parquet(done_path).collect()}
-    # One row per trading date: a calendar-sized list drives the loop.
-    dates = [r[0] for r in trading_sessions(spark, root).select("trade_dt").orderBy("trade_dt").collect()]
+    # One row per trading date: a calendar-sized table, computed once and
+    # driving the loop.
+    days = cut_lineage(trading_sessions(spark, root), "sessions")
+    dates = [r[0] for r in days.select("trade_dt").orderBy("trade_dt").collect()]
     ran = 0
     for day in dates:
         if day in done:
             continue
         if stop_after is not None and ran >= stop_after:
             break
-        write_by_date(enriched_for_day(spark, root, day), out)
+        write_by_date(enriched_for_day(spark, root, day, days), out)
         spark.createDataFrame([(day,)], "trade_dt date").write.mode("append").parquet(done_path)
         ran += 1
     return read_stored(spark, out, ENRICHED)
