@@ -14,8 +14,10 @@ CHUNK_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words: white space alone, or with all other ASCII characters that are no letter or digit.
+SPACE, PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -57,8 +59,8 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every white-space delimited word, ASCII letters in lower case.
+def hashed_words(texts: list[bytes], between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word, ASCII letters in lower case; ``between`` marks the bytes between words.
 
     Returns the 64-bit hashes of all words in order, and for each text the
     index of its first word (one more entry closes the last text). A word's
@@ -69,7 +71,7 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     at = np.concatenate([[0], np.cumsum(sizes)])
     if not len(joined):
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    edge = np.diff(_SPACE[joined].astype(np.int8), prepend=1, append=1)
+    edge = np.diff(between[joined].astype(np.int8), prepend=1, append=1)
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     up, down = _powers(1 << int(len(joined)).bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * up[: len(joined)])])
