@@ -120,7 +120,7 @@ def find_items(texts: list[bytes], index: ItemIndex, similarity: float) -> list[
         likely = np.flatnonzero(index.some[_low(key)])
         low, high = (np.searchsorted(index.keys, key[likely], side=side) for side in ("left", "right"))
         hit = np.repeat(likely, high - low)
-        entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[hit]
+        entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
         text = np.searchsorted(at, starts[hit], side="right") - 1
         candidates.append(np.stack([text, index.item[entry], starts[hit] - index.offset[entry]], axis=1))
     best: dict[tuple[int, int], float] = {}
