@@ -111,12 +111,13 @@ def identify_language(docs: DataFrame, languages: tuple[list[str], np.ndarray],
     that sorts first. Repeated rows are all kept.
     """
     names, profiles = languages
-    read = docs.select(*keep, "text").schema
+    docs = docs.select(*keep, F.col("text").alias("_text"))
+    read = docs.schema
     schema = ", ".join([f"`{c}` {read[c].dataType.simpleString()}" for c in keep] + ["lang_pred string", "score double"])
 
     def predict(batches):
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
+            texts = [t or "" for t in batch["_text"].to_pylist()]
             langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for a, b in chunks(texts, 1 << 20) if names else ():
                 vectors, lettered = text_vectors(texts[a:b])
@@ -129,7 +130,7 @@ def identify_language(docs: DataFrame, languages: tuple[list[str], np.ndarray],
                 [*keep, "lang_pred", "score"],
             )
 
-    return docs.select(*keep, "text").mapInArrow(predict, schema)
+    return docs.mapInArrow(predict, schema)
 
 
 def held_out(doc_id: Column) -> Column:
