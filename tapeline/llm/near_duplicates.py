@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm.components import connected_groups
+from tapeline.llm.membership import likely_in
 from tapeline.llm.text import chunks, documents, encoded, hashed_words, mix
 from tapeline.sources.tables import cut_lineage
 
@@ -162,12 +163,13 @@ def candidate_pairs(texts: DataFrame, least: float) -> DataFrame:
     texts, not with its square, and near texts still meet. Pairs whose samples
     agree too seldom to reach ``least`` are left out.
     """
-    entries = texts.select(F.col("doc_id").alias("b"), "sample", F.posexplode("bands").alias("band", "key"), "bands").select(
-        "b", "sample", "band", "key", F.get("bands", (F.col("band") + 1) % BANDS).alias("next"))
-    shared = entries.groupBy("band", "key").agg(F.min(F.struct("b", "sample")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    crowded = cut_lineage(entries.join(shared.drop("n"), ["band", "key"]), "buckets")
+    entries = texts.select(F.col("doc_id").alias("b"), F.posexplode("bands").alias("band", "key"))
+    shared = entries.groupBy("band", "key").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = cut_lineage(entries.join(shared, ["band", "key"]), "buckets")
+    signs = texts.select(F.col("doc_id").alias("b"), "sample", "bands")
+    some = cut_lineage(signs.join(met.select("b").distinct(), "b"), "signs")
+    crowded = met.join(some, "b").select("a", "b", "sample", "band", "key", F.get("bands", (F.col("band") + 1) % BANDS).alias("next"))
     closer = crowded.repartition("band", "key", "next").sortWithinPartitions("band", "key", "next", "b")
-    entry = lambda b, sample: F.struct(F.col(b).alias("b"), F.col(sample).alias("sample"))
 
     def neighbours(batches):
         last = None
@@ -183,8 +185,9 @@ def candidate_pairs(texts: DataFrame, least: float) -> DataFrame:
             )
 
     near = closer.select("band", "key", "next", "b", "sample").mapInArrow(neighbours, "a long, sample_a binary, b long, sample_b binary")
-    star = crowded.select(F.col("first.b").alias("a"), F.col("first.sample").alias("sample_a"), "b", F.col("sample").alias("sample_b"))
-    pairs = star.unionAll(near).where("a <> b").dropDuplicates(["a", "b"])
+    first = some.select(F.col("b").alias("a"), F.col("sample").alias("sample_a"))
+    star = met.where("a <> b").select("a", "b").distinct().join(first, "a").join(some.select("b", F.col("sample").alias("sample_b")), "b")
+    pairs = star.select("a", "sample_a", "b", "sample_b").unionAll(near).where("a <> b").dropDuplicates(["a", "b"])
 
     def likely(batches):
         for batch in batches:
@@ -221,12 +224,13 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = cut_lineage(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    texts = docs.select("doc_id", "text").where(likely_in(involved, "doc_id")).join(involved, "doc_id", "left_semi")
+    texts = cut_lineage(texts, "texts")
     compared = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     )
-    links = cut_lineage(compared.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "alike")
+    links = cut_lineage(compared.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct(), "alike")
     linked = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
     return (
         signed.select("doc_id", "text_key").join(groups, "text_key", "left")
