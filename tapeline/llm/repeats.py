@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.llm.membership import likely_in
 from tapeline.llm.text import chunks, encoded, mix
+from tapeline.sources.tables import cut_lineage
 
 #: Bytes of a repeat and of an anchor, and the bytes kept on either side of one.
 LENGTH, ANCHOR = 50, 24
@@ -75,15 +77,15 @@ def _entries(block: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(block[name].to_pylist()), kind)
 
 
-def _by_document(doc: np.ndarray, text: np.ndarray, entries: np.ndarray, names: list[str]) -> pa.Table:
-    """``doc_id, text_key`` and the bytes of that document's entries."""
-    order = np.lexsort((text, doc))
-    doc, text, entries = doc[order], text[order], np.ascontiguousarray(entries[order])
-    first = np.flatnonzero((np.diff(doc, prepend=doc[:1] - 1) != 0) | (np.diff(text, prepend=text[:1]) != 0))
-    edges = np.append(first, len(doc)) * (entries.dtype.itemsize * (entries.shape[1] if entries.ndim > 1 else 1))
+def _by_key(keys: dict[str, np.ndarray], entries: np.ndarray, name: str) -> pa.Table:
+    """One row for each distinct combination of ``keys``, with the bytes of its entries."""
+    order = np.lexsort(tuple(keys.values()))
+    sorted_keys, entries = [k[order] for k in keys.values()], np.ascontiguousarray(entries[order])
+    first = _groups(*sorted_keys)
+    edges = np.append(first, len(order)) * (entries.dtype.itemsize * (entries.shape[1] if entries.ndim > 1 else 1))
     blob = pa.Array.from_buffers(pa.binary(), len(first), [
         None, pa.py_buffer(edges.astype(np.int32).tobytes()), pa.py_buffer(entries.tobytes())])
-    return pa.table([pa.array(doc[first]), pa.array(text[first]), blob], names=names)
+    return pa.table([*(pa.array(k[first]) for k in sorted_keys), blob], names=[*keys, name])
 
 
 def _groups(*keys: np.ndarray) -> np.ndarray:
@@ -96,7 +98,7 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, text_key, anchors``: positions of anchors that another text has too.
+    """``text_key, anchors``: positions of anchors that a different text has too.
 
     A chunk of texts settles what it can by itself and sends one entry for each
     anchor, so that a passage found everywhere does not fill its bucket.
@@ -105,7 +107,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     def collect(batches):
         for batch in batches:
             texts = encoded(batch["text"])
-            ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
+            keys = batch["text_key"].to_numpy()
             for a, b in chunks(texts):
                 joined = np.frombuffer(b"\0".join(texts[a:b]), np.uint8)
                 start = np.cumsum([0, *(len(t) + 1 for t in texts[a : b - 1])])
@@ -113,7 +115,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 if not len(at):
                     continue
                 owner = np.searchsorted(start, at, side="right") - 1
-                doc, text, position = ids[a + owner], keys[a + owner], (at - start[owner]).astype(np.uint32)
+                text, position = keys[a + owner], (at - start[owner]).astype(np.uint32)
                 order = np.argsort(code, kind="stable")
                 first = _groups(code[order])
                 size = np.diff(first, append=len(order))
@@ -129,11 +131,11 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
                 apart = state == 2
                 bucket[apart] = kept[apart] % buckets
                 yield _blocks(bucket, {
-                    "code": (code[kept] >> np.uint64(32)).astype(np.uint32), "doc": doc[kept], "text": text[kept],
+                    "code": (code[kept] >> np.uint64(32)).astype(np.uint32), "text": text[kept],
                     "position": position[kept], "state": state})
 
     def settle(block: pa.Table) -> pa.Table:
-        code, doc, text = _entries(block, "code", "<u4"), _entries(block, "doc", "<i8"), _entries(block, "text", "<i8")
+        code, text = _entries(block, "code", "<u4"), _entries(block, "text", "<i8")
         position, state = _entries(block, "position", "<u4"), _entries(block, "state", "u1")
         shared = state >= 2
         asked = np.flatnonzero(state != 2)
@@ -143,11 +145,16 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             several = np.minimum.reduceat(text[order], first) != np.maximum.reduceat(text[order], first)
             several |= np.maximum.reduceat(state[order], first) == 3
             shared[order] |= np.repeat(several, np.diff(first, append=len(order)))
-        return _by_document(doc[shared], text[shared], position[shared], ["doc_id", "text_key", "anchors"])
+        text = text[shared]
+        return pa.Table.from_batches([_blocks(text % buckets, {"text": text, "position": position[shared]})])
 
-    sent = docs.select("doc_id", "text_key", "text").mapInArrow(
-        collect, "bucket int, code binary, doc binary, text binary, position binary, state binary")
-    return sent.groupBy("bucket").applyInArrow(settle, "doc_id long, text_key long, anchors binary")
+    def gather(block: pa.Table) -> pa.Table:
+        return _by_key({"text_key": _entries(block, "text", "<i8")}, _entries(block, "position", "<u4"), "anchors")
+
+    sent = docs.select("text_key", "text").mapInArrow(
+        collect, "bucket int, code binary, text binary, position binary, state binary")
+    settled = sent.groupBy("bucket").applyInArrow(settle, "bucket int, text binary, position binary")
+    return settled.groupBy("bucket").applyInArrow(gather, "text_key long, anchors binary")
 
 
 def repeats_in_bucket(code: np.ndarray, around: np.ndarray, doc: np.ndarray, valid: np.ndarray) -> np.ndarray:
@@ -196,7 +203,7 @@ def repeated_starts(anchored: DataFrame, buckets: int) -> DataFrame:
                 joined = np.frombuffer(pad + pad.join(texts[a:b]) + pad, np.uint8)
                 sizes = np.array([len(t) for t in texts[a:b]])
                 start = LENGTH + np.cumsum(np.concatenate([[0], sizes[:-1] + LENGTH]))
-                places = [np.frombuffer(b"".join(x), "<u4").astype(np.int64) for x in anchors[a:b]]
+                places = [np.frombuffer(x, "<u4").astype(np.int64) for x in anchors[a:b]]
                 position, owner = np.concatenate(places), np.repeat(np.arange(b - a), [len(p) for p in places])
                 if not len(position):
                     continue
@@ -236,16 +243,22 @@ def repeated_starts(anchored: DataFrame, buckets: int) -> DataFrame:
         if len(asked):
             found[asked] = repeats_in_bucket(code[asked], around[asked], doc[asked], valid[asked])
         some = found > 0
-        return _by_document(doc[some], text[some], np.stack([position[some], found[some]], axis=1), ["doc_id", "text_key", "found"])
+        entries = np.stack([position[some], found[some]], axis=1)
+        return pa.Table.from_batches([_blocks(doc[some] % buckets, {"doc": doc[some], "text": text[some], "found": entries})])
+
+    def gather(block: pa.Table) -> pa.Table:
+        keys = {"doc_id": _entries(block, "doc", "<i8"), "text_key": _entries(block, "text", "<i8")}
+        return _by_key(keys, _entries(block, "found", "<u4").reshape(-1, 2), "found")
 
     sent = anchored.mapInArrow(cut, "bucket int, code binary, around binary, doc binary, text binary, "
                                     "position binary, valid binary, settled binary")
-    return sent.groupBy("bucket").applyInArrow(sort, "doc_id long, text_key long, found binary")
+    sorted_buckets = sent.groupBy("bucket").applyInArrow(sort, "bucket int, doc binary, text binary, found binary")
+    return sorted_buckets.groupBy("bucket").applyInArrow(gather, "doc_id long, text_key long, found binary")
 
 
-def spans_of(found: list[bytes], size: int) -> list[tuple[int, int]]:
+def spans_of(found: bytes, size: int) -> list[tuple[int, int]]:
     """Byte ranges that repeats cover, from the entries of ``repeated_starts``."""
-    position, bits = np.frombuffer(b"".join(found), "<u4").reshape(-1, 2).T.astype(np.int64)
+    position, bits = np.frombuffer(found, "<u4").reshape(-1, 2).T.astype(np.int64)
     change = np.zeros(size + 1, np.int64)
     for column in range(SIDE + 1):
         first = position[(bits >> column & 1) == 1] - SIDE + column
@@ -255,10 +268,6 @@ def spans_of(found: list[bytes], size: int) -> list[tuple[int, int]]:
     return list(zip(np.flatnonzero(edge == 1).tolist(), np.flatnonzero(edge == -1).tolist()))
 
 
-def text_key(text: Column) -> Column:
-    return F.xxhash64(text)
-
-
 def with_repeats(docs: DataFrame) -> DataFrame:
     """Add ``found`` and ``copied`` to ``docs``, which has ``doc_id, text`` and any other columns.
 
@@ -268,22 +277,27 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     Rows without ``doc_id`` neither lose text nor make others lose it. Null
     texts count as empty. Of repeated rows none comes before the other.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", text_key(F.col("text")))
-    long_enough = keyed.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull()).select(
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["doc_id", "text_key"]
+    keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
+    searched = keyed.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text_key", "text")
+
+    # Of equal texts the first stands for all; the others are repeats as a whole.
     same = ["text_key", "check", "size"]
-    sized = long_enough.select("doc_id", "text_key", F.crc32(F.col("text").cast("binary")).alias("check"), F.octet_length("text").alias("size"))
+    sized = searched.select(*key, F.crc32(F.col("text").cast("binary")).alias("check"), F.octet_length("text").alias("size"))
     firsts = sized.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copies = (
-        sized.join(firsts.where("n > 1").drop("n"), same).where("doc_id > first")
-        .select("doc_id", "text_key").distinct().withColumn("copied", F.lit(True))
-    )
-    key = ["doc_id", "text_key"]
-    anchors = shared_anchors(long_enough, buckets).groupBy(*key).agg(F.collect_list("anchors").alias("anchors"))
-    anchored = long_enough.join(anchors.join(copies, key, "left_anti"), key)
-    found = repeated_starts(anchored.dropDuplicates(key), buckets).groupBy(*key).agg(F.collect_list("found").alias("found"))
-    return (
-        keyed.join(found, key, "left").join(copies, key, "left")
-        .withColumn("copied", F.coalesce("copied", F.lit(False))).drop("text_key")
-    )
+    copies = cut_lineage(
+        sized.join(firsts.where("n > 1").drop("n"), same).where("doc_id > first").select(*key).distinct(), "copies")
+
+    anchors = shared_anchors(searched, buckets)
+    wanted = cut_lineage(firsts.select("text_key", F.col("first").alias("doc_id")).join(anchors, "text_key"), "anchors")
+    anchored = searched.where(likely_in(wanted, *key)).join(wanted, key)
+    found = cut_lineage(repeated_starts(anchored, buckets), "repeats")
+
+    changed = found.select(*key, "found", F.lit(False).alias("copied")).unionAll(
+        copies.select(*key, F.lit(None).cast("binary").alias("found"), F.lit(True).alias("copied")))
+    touched = F.coalesce(likely_in(changed, *key), F.lit(False))
+    as_is = keyed.where(~touched).withColumn("found", F.lit(None).cast("binary")).withColumn("copied", F.lit(False))
+    joined = keyed.where(touched).join(changed, key, "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
+    return joined.select(as_is.columns).unionAll(as_is).drop("text_key")
