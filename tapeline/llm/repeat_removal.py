@@ -12,7 +12,7 @@ from tapeline.llm.text import documents, encoded
 
 
 def _spans(batch: pa.RecordBatch):
-    for text, found, copied in zip(encoded(batch["text"]), batch["found"].to_pylist(), batch["copied"].to_pylist()):
+    for text, found, copied in zip(encoded(batch["text"]), batch["_found"].to_pylist(), batch["_copied"].to_pylist()):
         yield text, [(0, len(text))] if copied else spans_of(found, len(text)) if found else []
 
 
@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             texts = [_without(t, whole_characters(t, s)).decode() for t, s in _spans(batch)]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in names], names)
 
-    return joined.select(*names, "found", "copied").mapInArrow(cut, docs.schema)
+    return joined.select(*names, "_found", "_copied").mapInArrow(cut, docs.schema)
 
 
 def summarize_repeats(docs: DataFrame) -> DataFrame:

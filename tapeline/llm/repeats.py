@@ -98,7 +98,7 @@ def _groups(*keys: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
-    """``text_key, anchors``: positions of anchors that a different text has too.
+    """``_text_key, anchors``: positions of anchors that a different text has too.
 
     A chunk of texts settles what it can by itself and sends one entry for each
     anchor, so that a passage found everywhere does not fill its bucket.
@@ -107,7 +107,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     def collect(batches):
         for batch in batches:
             texts = encoded(batch["text"])
-            keys = batch["text_key"].to_numpy()
+            keys = batch["_text_key"].to_numpy()
             for a, b in chunks(texts):
                 joined = np.frombuffer(b"\0".join(texts[a:b]), np.uint8)
                 start = np.cumsum([0, *(len(t) + 1 for t in texts[a : b - 1])])
@@ -149,12 +149,12 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         return pa.Table.from_batches([_blocks(text % buckets, {"text": text, "position": position[shared]})])
 
     def gather(block: pa.Table) -> pa.Table:
-        return _by_key({"text_key": _entries(block, "text", "<i8")}, _entries(block, "position", "<u4"), "anchors")
+        return _by_key({"_text_key": _entries(block, "text", "<i8")}, _entries(block, "position", "<u4"), "anchors")
 
-    sent = docs.select("text_key", "text").mapInArrow(
+    sent = docs.select("_text_key", "text").mapInArrow(
         collect, "bucket int, code binary, text binary, position binary, state binary")
     settled = sent.groupBy("bucket").applyInArrow(settle, "bucket int, text binary, position binary")
-    return settled.groupBy("bucket").applyInArrow(gather, "text_key long, anchors binary")
+    return settled.groupBy("bucket").applyInArrow(gather, "_text_key long, anchors binary")
 
 
 def repeats_in_bucket(code: np.ndarray, around: np.ndarray, doc: np.ndarray, valid: np.ndarray) -> np.ndarray:
@@ -187,9 +187,9 @@ def repeats_in_bucket(code: np.ndarray, around: np.ndarray, doc: np.ndarray, val
 
 
 def repeated_starts(anchored: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, text_key, found``: pairs of position and column bits for each segment with repeats.
+    """``doc_id, _text_key, found``: pairs of position and column bits for each segment with repeats.
 
-    ``anchored`` has ``doc_id, text_key, text, anchors``. Of equal segments a
+    ``anchored`` has ``doc_id, _text_key, text, anchors``. Of equal segments a
     chunk sends the earliest document's; for later documents they are repeats as
     they stand.
     """
@@ -197,7 +197,7 @@ def repeated_starts(anchored: DataFrame, buckets: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             texts = encoded(batch["text"])
-            ids, keys, anchors = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy(), batch["anchors"].to_pylist()
+            ids, keys, anchors = batch["doc_id"].to_numpy(), batch["_text_key"].to_numpy(), batch["anchors"].to_pylist()
             for a, b in chunks(texts, 1 << 20):
                 pad = bytes(LENGTH)
                 joined = np.frombuffer(pad + pad.join(texts[a:b]) + pad, np.uint8)
@@ -247,13 +247,13 @@ def repeated_starts(anchored: DataFrame, buckets: int) -> DataFrame:
         return pa.Table.from_batches([_blocks(doc[some] % buckets, {"doc": doc[some], "text": text[some], "found": entries})])
 
     def gather(block: pa.Table) -> pa.Table:
-        keys = {"doc_id": _entries(block, "doc", "<i8"), "text_key": _entries(block, "text", "<i8")}
+        keys = {"doc_id": _entries(block, "doc", "<i8"), "_text_key": _entries(block, "text", "<i8")}
         return _by_key(keys, _entries(block, "found", "<u4").reshape(-1, 2), "found")
 
     sent = anchored.mapInArrow(cut, "bucket int, code binary, around binary, doc binary, text binary, "
                                     "position binary, valid binary, settled binary")
     sorted_buckets = sent.groupBy("bucket").applyInArrow(sort, "bucket int, doc binary, text binary, found binary")
-    return sorted_buckets.groupBy("bucket").applyInArrow(gather, "doc_id long, text_key long, found binary")
+    return sorted_buckets.groupBy("bucket").applyInArrow(gather, "doc_id long, _text_key long, found binary")
 
 
 def spans_of(found: bytes, size: int) -> list[tuple[int, int]]:
@@ -269,35 +269,35 @@ def spans_of(found: bytes, size: int) -> list[tuple[int, int]]:
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
-    """Add ``found`` and ``copied`` to ``docs``, which has ``doc_id, text`` and any other columns.
+    """Add ``_found`` and ``_copied`` to ``docs``, which has ``doc_id, text`` and any other columns.
 
-    ``copied`` says that a document with a smaller ``doc_id`` has the same text.
-    For other texts ``found`` lists where strings of ``LENGTH`` bytes start that
+    ``_copied`` says that a document with a smaller ``doc_id`` has the same text.
+    For other texts ``_found`` lists where strings of ``LENGTH`` bytes start that
     such a document has, for ``spans_of`` to read; it is null if there are none.
     Rows without ``doc_id`` neither lose text nor make others lose it. Null
     texts count as empty. Of repeated rows none comes before the other.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = ["doc_id", "text_key"]
-    keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
+    key = ["doc_id", "_text_key"]
+    keyed = docs.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("_text_key", F.xxhash64("text"))
     searched = keyed.where((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text_key", "text")
+        F.col("doc_id").cast("long").alias("doc_id"), "_text_key", "text")
 
     # Of equal texts the first stands for all; the others are repeats as a whole.
-    same = ["text_key", "check", "size"]
+    same = ["_text_key", "check", "size"]
     sized = searched.select(*key, F.crc32(F.col("text").cast("binary")).alias("check"), F.octet_length("text").alias("size"))
     firsts = sized.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copies = cut_lineage(
         sized.join(firsts.where("n > 1").drop("n"), same).where("doc_id > first").select(*key).distinct(), "copies")
 
     anchors = shared_anchors(searched, buckets)
-    wanted = cut_lineage(firsts.select("text_key", F.col("first").alias("doc_id")).join(anchors, "text_key"), "anchors")
+    wanted = cut_lineage(firsts.select("_text_key", F.col("first").alias("doc_id")).join(anchors, "_text_key"), "anchors")
     anchored = searched.where(likely_in(wanted, *key)).join(wanted, key)
     found = cut_lineage(repeated_starts(anchored, buckets), "repeats")
 
-    changed = found.select(*key, "found", F.lit(False).alias("copied")).unionAll(
-        copies.select(*key, F.lit(None).cast("binary").alias("found"), F.lit(True).alias("copied")))
+    changed = found.select(*key, F.col("found").alias("_found"), F.lit(False).alias("_copied")).unionAll(
+        copies.select(*key, F.lit(None).cast("binary").alias("_found"), F.lit(True).alias("_copied")))
     touched = F.coalesce(likely_in(changed, *key), F.lit(False))
-    as_is = keyed.where(~touched).withColumn("found", F.lit(None).cast("binary")).withColumn("copied", F.lit(False))
-    joined = keyed.where(touched).join(changed, key, "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
-    return joined.select(as_is.columns).unionAll(as_is).drop("text_key")
+    as_is = keyed.where(~touched).withColumn("_found", F.lit(None).cast("binary")).withColumn("_copied", F.lit(False))
+    joined = keyed.where(touched).join(changed, key, "left").withColumn("_copied", F.coalesce("_copied", F.lit(False)))
+    return joined.select(as_is.columns).unionAll(as_is).drop("_text_key")

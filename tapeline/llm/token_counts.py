@@ -62,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 1024)
     row = F.xxhash64("doc_id", "digest")
     chosen = keyed.groupBy("digest").agg(F.min(row).alias("row")).join(known, "digest", "left_anti")
     misses = keyed.withColumn("row", row).join(chosen.select("row"), "row", "left_semi")
-    encode_misses(misses, tokenizer, version).write.mode("append").parquet(cache)
+    encode_misses(misses, tokenizer, version).dropDuplicates(["digest"]).write.mode("append").parquet(cache)
 
     counts = (
         spark.read.schema(CACHE).parquet(cache)
