@@ -10,13 +10,15 @@ from tapeline.functions.numbers import (
     INTEGER_PATTERN,
     parse_integer_text,
     parse_price_text,
-    round_price,
 )
+from tapeline.schema import PRICE
 
 # Bare NaN and Infinity tokens are not JSON, but feeds send them as numbers.
 # They are rewritten to strings first so the line still parses and the field
-# itself is then rejected as non-numeric.
-_NON_NUMERIC_TOKEN = r"([:\[,]\s*)([+-]?(?:NaN|Infinity))(\s*[,}\]])"
+# itself is then rejected as non-numeric. Only whole strings may follow a token up
+# to the end of the line; otherwise it stands inside a string and is left alone.
+_REST = r'(?:[^"\\]++|"(?:[^"\\]++|\\.)*+")*+\z'
+_NON_NUMERIC_TOKEN = r"(?<=[:\[,\s])([+-]?(?:NaN|Infinity))(?=\s*+[,}\]]" + _REST + ")"
 # White space JSON allows around a document.
 _JSON_SPACE = "[ \\t\\n\\r]*"
 
@@ -33,7 +35,7 @@ def field(fields: Column, i: int) -> Column:
 
 def parse_json_object(line: Column) -> Column:
     """The line as a VARIANT when it is exactly one JSON object, else null."""
-    cleaned = F.regexp_replace(line, _NON_NUMERIC_TOKEN, '$1"$2"$3')
+    cleaned = F.regexp_replace(line, _NON_NUMERIC_TOKEN, '"$1"')
     one_object = line.rlike("^" + _JSON_SPACE + r"\{[\s\S]*\}" + _JSON_SPACE + "$")
     return F.when(one_object, F.try_parse_json(cleaned))
 
@@ -67,7 +69,7 @@ def _is_number(type_name: Column) -> Column:
 def json_integer(value: Column, type_name: str) -> Column:
     """An integer value: a JSON number truncated toward zero, or integer text."""
     kind = json_type(value)
-    number = F.try_variant_get(value, "$", "decimal(38,6)").try_cast(type_name)
+    number = F.try_variant_get(value, "$", "decimal(38,18)").try_cast(type_name)
     text = F.try_variant_get(value, "$", "string")
     return (
         F.when(_is_number(kind), number)
@@ -78,9 +80,8 @@ def json_integer(value: Column, type_name: str) -> Column:
 def json_price(value: Column) -> Column:
     """A price value: a JSON number or numeric text, rounded half up to six places."""
     kind = json_type(value)
-    number = round_price(F.try_variant_get(value, "$", "decimal(38,12)"))
     text = F.try_variant_get(value, "$", "string")
     return (
-        F.when(_is_number(kind), number)
+        F.when(_is_number(kind), text.try_cast(PRICE))
         .when((kind == "STRING") & text.rlike(DECIMAL_PATTERN), parse_price_text(text))
     )

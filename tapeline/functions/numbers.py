@@ -14,19 +14,14 @@ from tapeline.schema import PRICE
 
 # A plain decimal numeral: optional sign, digits with an optional fraction.
 # No exponent, underscores, white space, nan or inf.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # An integer numeral; white space around it is allowed.
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
-
-
-def round_price(value: Column) -> Column:
-    """Round a wide decimal half up to six places and fit it into DECIMAL(18,6)."""
-    return F.round(value, 6).try_cast(PRICE)
+INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 
 
 def parse_price_text(text: Column) -> Column:
     """A plain decimal numeral as DECIMAL(18,6), rounded half up; null if not one."""
-    return F.when(text.rlike(DECIMAL_PATTERN), round_price(text.try_cast("decimal(38,12)")))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(PRICE))
 
 
 def parse_integer_text(text: Column, type_name: str) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # yyyy-M-d H:m:s followed by a fraction of one to six digits, nothing else.
-EVENT_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})$"
+EVENT_TIME_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})\.(\d{1,6})\z"
 # yyyy-M-d, nothing else.
-DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -48,6 +48,11 @@ def parse_trade_date(text: Column, feed: str) -> Column:
     return F.to_date(parse_event_time(text)) if feed == "csv" else parse_date_text(text)
 
 
+def digits(ts: Column, n: int) -> Column:
+    """The first ``n`` digits of a wall-clock time written ``yyyyMMddHHmmss``."""
+    return F.substring(F.regexp_replace(ts.cast("string"), "[^0-9]", ""), 1, n)
+
+
 def ntz_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ, read as wall-clock time."""
     return (

@@ -220,7 +220,7 @@ def intraday_volume_profile(trades: DataFrame, minutes: int = 30) -> DataFrame:
     Everything is aggregated map-side; no step holds a series in one task.
     """
     bars = trades.select(
-        *SERIES, F.date_format(slice_start(F.col("event_tm"), minutes), "HH:mm").alias("bar_time"), "trade_size"
+        *SERIES, F.substring(slice_start(F.col("event_tm"), minutes).cast("string"), 12, 5).alias("bar_time"), "trade_size"
     )
     per_bar = bars.groupBy(*SERIES, "bar_time").agg(F.sum("trade_size").alias("_v"))
     per_day = trades.groupBy(*SERIES).agg(F.sum("trade_size").alias("_dv")).where(F.col("_dv") != 0)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.times import digits
+
 
 def latest_first() -> Column:
     """Order of status rows: time, then log sequence."""
@@ -18,7 +20,7 @@ def latest_first() -> Column:
 
 def job_id(job_name: Column, updated_tm: Column) -> Column:
     """Job name followed directly by the status time's date as ``yyyyMMdd``."""
-    return F.concat(job_name, F.date_format(updated_tm, "yyyyMMdd"))
+    return F.concat(job_name, digits(updated_tm, 8))
 
 
 def history_rows(status_events: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A delivery batch is all files of one feed delivered at one time; its id is
 ``<feed>-<yyyyMMddHHmmss of delivery>``. The landing store is partitioned
-``batch_id=/partition=/trade_dt=``, so re-ingesting a batch replaces exactly
+``batch_id=/partition=/trade_dt=/load=``, so re-ingesting a batch replaces exactly
 its own folders.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapeline.functions.times import digits
 from tapeline.operators import ingest as I
 from tapeline.schema import INGESTED, INGESTED_COLUMNS
 from tapeline.sources.tables import new_location, read_table, scan_partition, write_landing
@@ -25,7 +26,7 @@ def feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 def batch_id(feed, delivered) -> F.Column:
     """Delivery batch id: feed name and delivery time."""
-    return F.concat(feed, F.lit("-"), F.date_format(delivered, "yyyyMMddHHmmss"))
+    return F.concat(feed, F.lit("-"), digits(delivered, 14))
 
 
 def tag_batches(events: DataFrame, feed: str) -> DataFrame:
@@ -49,10 +50,13 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def ingest_batches(events: DataFrame, landing: str, batches: list[str] | None = None) -> None:
-    """Write tagged events to the landing store, replacing only their own batch folders."""
+    """Write tagged events to the landing store, replacing only their own batch folders.
+
+    ``batches`` picks the batches to ingest; all that was stored of them goes.
+    """
     if batches is not None:
         events = events.where(F.col("batch_id").isin(batches))
-    write_landing(events.select(*INGESTED_COLUMNS, "batch_id"), landing)
+    write_landing(events.select(*INGESTED_COLUMNS, "batch_id"), landing, batches)
 
 
 def ingest_csv_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -201,8 +201,9 @@ def enriched_for_day(spark: SparkSession, root: str, day, days: DataFrame | None
     day = A.as_date(day)
     days = days if days is not None else trading_sessions(spark, root)
     trades = corrected_trades(spark, root)
-    # Only the prior session's trades feed the closes (dynamic pruning on a partitioned store).
-    closes = C.prior_day_close(S.filter_prior_day(trades, day, days), days)
+    # The prior session is looked up first, so its date filters the scan that the closes come from.
+    session = days.where(F.col("trade_dt") == F.lit(day)).select("prior_dt").first()
+    closes = C.prior_day_close(S.filter_trade_date(trades, session["prior_dt"] if session else None), days)
     return A.enrich_quotes(
         S.filter_trade_date(trades, day),
         S.filter_trade_date(corrected_quotes(spark, root), day),
@@ -215,7 +216,7 @@ def enrich_quotes_for_day(spark: SparkSession, root: str, day=None, out: str | N
     """Enrich one processing date and overwrite only that date's partition of the result."""
     day = A.as_date(day) if day is not None else latest_session(spark, root)
     out = out or new_location(spark, "enrich_quotes")
-    write_by_date(enriched_for_day(spark, root, day), out)
+    write_by_date(enriched_for_day(spark, root, day), out, [day])
     return read_stored(spark, out, ENRICHED).where(F.col("trade_dt") == F.lit(day))
 
 
@@ -242,7 +243,7 @@ def backfill_enriched_quotes(spark: SparkSession, root: str, out: str | None = N
             continue
         if stop_after is not None and ran >= stop_after:
             break
-        write_by_date(enriched_for_day(spark, root, day, days), out)
+        write_by_date(enriched_for_day(spark, root, day, days), out, [day])
         spark.createDataFrame([(day,)], "trade_dt date").write.mode("append").parquet(done_path)
         ran += 1
     return read_stored(spark, out, ENRICHED)
@@ -268,6 +269,7 @@ def stage_sql_views(spark: SparkSession, root: str, sql: str | None = None, args
     spark.table("global_temp.corrected_trades").transform(A.trade_moving_avg).createOrReplaceTempView(
         "trade_moving_avg"
     )
+    prior_day_close(spark, root).createOrReplaceTempView("prior_day_close")
     default = """
         SELECT trade_dt, symbol, exchange, count(*) AS trades,
                max_by(trade_price, struct(event_tm, event_seq_nb)) AS last_trade_price,

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +10,11 @@ from tapeline.schema import FEED_LINES
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def root_uri(root: str) -> str:
-    """The URI Spark reports for files under ``root``, without a trailing slash."""
-    if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root):
-        return root.rstrip("/")
-    return "file:" + os.path.abspath(root).rstrip("/")
+def root_path(spark: SparkSession, root: str) -> str:
+    """``root`` as its own file system names it, without scheme and host."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(path).toUri().getPath().rstrip("/")
 
 
 def instant_to_ntz(ts: Column) -> Column:
@@ -26,9 +23,12 @@ def instant_to_ntz(ts: Column) -> Column:
     return F.expr(_EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
 
 
-def _relative(uri: Column, root: str) -> Column:
-    prefix = root_uri(root) + "/"
-    return F.when(uri.startswith(prefix), uri.substr(F.lit(len(prefix) + 1), F.lit(1 << 30)))
+def _relative(uri: Column, prefix: str) -> Column:
+    """The part of a file's URI below ``prefix``; a file elsewhere is an error."""
+    encoded = F.replace(F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(encoded)
+    outside = F.raise_error(F.concat(F.lit(f"not below {prefix}: "), uri)).cast("string")
+    return F.when(path.startswith(prefix + "/"), F.substring(path, len(prefix) + 2, 1 << 30)).otherwise(outside)
 
 
 def number_lines(raw: DataFrame, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
     offsets = splits.select("_uri", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     numbered = raw.join(offsets, ["_uri", "_block"])
     return numbered.select(
-        _relative(F.col("_uri"), root).alias("file_path"),
+        _relative(F.col("_uri"), root_path(raw.sparkSession, root)).alias("file_path"),
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
         F.col("line"),
         instant_to_ntz(F.col("_mtime")).alias("file_modified"),

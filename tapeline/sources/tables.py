@@ -10,21 +10,8 @@ from pyspark.sql import types as T
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table, stored as ``<root>/<name>.parquet``, spread over the cluster."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a coarse input at least one partition per core.
-
-    A table stored as a few large row groups scans as a few tasks, leaving
-    most cores idle for the map side of every job. Below the cluster's default
-    parallelism the rows are dealt round-robin to that many partitions; a
-    large input already has more partitions and is left as it is. Filters and
-    column pruning still reach the scan beneath the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """One input table, stored as ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -56,41 +43,56 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
 
 
-def write_by_date(df: DataFrame, path: str, dates: str = "dynamic") -> None:
-    """Write a table partitioned by ``trade_dt``.
+def replace_partitions(df: DataFrame, path: str, by: list[str], scope: list[str]) -> None:
+    """Write ``df`` partitioned by ``by``, replacing all that is stored in ``scope``.
 
-    With ``dates="dynamic"`` only the dates present in ``df`` are replaced, so
-    a rerun for one day, or a batch of late corrections, rewrites just those
-    folders and leaves every other date untouched.
+    ``scope`` lists folders below ``path``, such as ``trade_dt=2025-03-14``.
+    Partitions that ``df`` carries are replaced when the write commits, so an
+    interrupted run keeps the old rows. Partitions of the scope that it no
+    longer carries are then replaced by empty ones. Other folders stay as they are.
     """
+    spark = df.sparkSession
+    folders = [f"{path}/{s}" for s in scope if path_exists(spark, f"{path}/{s}")]
+    stored = lambda: {file for folder in folders for file in spark.read.parquet(folder).inputFiles()}
+    before = stored()
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", dates)
-        .partitionBy("trade_dt")
+        df.hint("rebalance", *by).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*by)
         .parquet(path)
     )
+    jvm = spark.sparkContext._jvm
+    for leaf in {file.rsplit("/", 1)[0] for file in before & stored()}:
+        folder = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(leaf)).toString()
+        spark.createDataFrame([], df.drop(*by).schema).write.mode("overwrite").parquet(folder)
 
 
-def write_landing(events: DataFrame, path: str) -> None:
-    """Write ingested events as ``batch_id=/partition=/trade_dt=`` folders.
+def write_by_date(df: DataFrame, path: str, days: list | None = None) -> None:
+    """Write a table partitioned by ``trade_dt``.
 
-    Only the batches present in ``events`` are replaced (dynamic partition
-    overwrite), so re-ingesting one delivery batch replaces that batch's
-    folder and nothing else. An interrupted write leaves only a hidden staging
-    folder, which readers skip; the rerun then commits a clean copy.
+    Only the dates present in ``df`` are replaced, so a rerun for one day, or a
+    batch of late corrections, rewrites just those folders. ``days`` lists
+    dates to replace even if ``df`` has no rows for them.
     """
-    (
-        events.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", "partition", "trade_dt")
-        .parquet(path)
-    )
+    replace_partitions(df, path, ["trade_dt"], [f"trade_dt={day}" for day in days or []])
+
+
+def write_landing(events: DataFrame, path: str, batches: list[str] | None = None, load: int = 0) -> None:
+    """Write ingested events as ``batch_id=/partition=/trade_dt=/load=`` folders.
+
+    ``batches`` lists delivery batches that are ingested anew: whatever is
+    stored of them is replaced, by a batch or a streaming writer. ``load`` tells
+    the parts of a delivery batch apart that a stream brings one after another;
+    a repeated part replaces itself.
+    """
+    by = ["batch_id", "partition", "trade_dt", "load"]
+    replace_partitions(events.withColumn("load", F.lit(load)), path, by, [f"batch_id={b}" for b in batches or []])
 
 
 def write_partitioned(events: DataFrame, path: str, batch_id: str) -> None:
     """Write one delivery batch of ingested events to the landing store at ``path``,
     replacing that batch's folder only."""
-    write_landing(events.withColumn("batch_id", F.lit(batch_id)), path)
+    write_landing(events.withColumn("batch_id", F.lit(batch_id)), path, [batch_id])
 
 
 def scan_partition(spark: SparkSession, path: str, tag: str, schema: T.StructType) -> DataFrame:
@@ -104,10 +106,15 @@ def scan_partition(spark: SparkSession, path: str, tag: str, schema: T.StructTyp
 
 
 def save_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Store a stage as a catalog table at ``path`` (replacing it) and return it read back."""
+    """Store a stage as a catalog table at ``path`` (replacing it) and return it read back.
+
+    The table is named with its database, so a temporary view of the same name
+    neither hides it nor is read in its place.
+    """
     spark = df.sparkSession
-    df.write.mode("overwrite").option("path", path).saveAsTable(name)
-    return spark.table(name)
+    table = f"{spark.catalog.currentDatabase()}.{name}"
+    df.write.mode("overwrite").option("path", path).saveAsTable(table)
+    return spark.table(table)
 
 
 def query_view(df: DataFrame, name: str, sql: str, scope: str = "session", args: dict | None = None) -> DataFrame:

@@ -29,7 +29,11 @@ from tapeline.plans.eod import merge_corrections, read_corrected
 from tapeline.plans.ingest import tag_batches
 from tapeline.schema import INGESTED_COLUMNS, LANDED
 from tapeline.sources.feeds import instant_to_ntz, number_lines
-from tapeline.sources.tables import write_by_date
+from tapeline.sources.tables import write_by_date, write_landing
+
+
+#: A file is read however much older than the newest it is; Spark's default skips those over a week.
+ANY_AGE = "36500000d"
 
 
 def _start(stream: DataFrame, checkpoint: str, on_batch, available_now: bool, mode: str = "update") -> StreamingQuery:
@@ -43,7 +47,7 @@ def landed_stream(spark: SparkSession, source: str, max_files: int = 10) -> Data
     return (
         spark.readStream.schema(LANDED)
         .option("maxFilesPerTrigger", max_files)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
         .parquet(source)
     )
 
@@ -153,7 +157,7 @@ def _feed_text_stream(spark: SparkSession, root: str, max_files: int) -> DataFra
         spark.readStream.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", ANY_AGE)
         .text(root)
         .select(
             F.col("value").alias("line"),
@@ -164,7 +168,9 @@ def _feed_text_stream(spark: SparkSession, root: str, max_files: int) -> DataFra
 
 
 def _feed_of(path: F.Column) -> F.Column:
-    return F.when(path.contains("/json/"), F.lit("json")).otherwise(F.lit("csv"))
+    """The feed that a file belongs to, by the folder it lies in."""
+    unknown = F.raise_error(F.concat(F.lit("neither in a csv nor in a json folder: "), path)).cast("string")
+    return F.when(path.rlike("(^|/)json/"), "json").when(path.rlike("(^|/)csv/"), "csv").otherwise(unknown)
 
 
 def ingest_feeds(spark: SparkSession, root: str, landing: str, checkpoint: str, max_files: int = 50, available_now: bool = True) -> StreamingQuery:
@@ -186,13 +192,7 @@ def ingest_feeds(spark: SparkSession, root: str, landing: str, checkpoint: str,
         parsed = tag_batches(I.ingest_csv(lines.where(F.col("feed") == "csv")), "csv").unionByName(
             tag_batches(I.ingest_json(lines.where(F.col("feed") == "json")), "json")
         )
-        (
-            parsed.select(*INGESTED_COLUMNS, "batch_id", F.lit(epoch).alias("stream_batch"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "partition", "trade_dt", "stream_batch")
-            .parquet(landing)
-        )
+        write_landing(parsed.select(*INGESTED_COLUMNS, "batch_id"), landing, load=epoch + 1)
 
     return _start(_feed_text_stream(spark, root, max_files), checkpoint, on_batch, available_now, mode="append")
 
