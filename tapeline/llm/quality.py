@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline.llm.membership import likely_in
 from tapeline.llm.text import documents
 
 SPACES = " \t\n\u000b\f\r"
@@ -46,14 +47,13 @@ def score_weights(docs: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     corpus. Without trusted words all weights are the same and favour no text.
     """
     spark = docs.sparkSession
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("trusted", F.lit(1)), "doc_id", "left"
-    )
-    counts = (
-        with_words(marked)
-        .select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(buckets("hashes", size)).alias("bucket"))
-        .groupBy("bucket").agg(F.count("*").alias("n_all"), F.sum("trusted").alias("n_trusted"))
+    listed = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    wanted = docs.select("doc_id", "text").where(likely_in(listed, "doc_id")).join(listed, "doc_id", "left_semi")
+    count = lambda rows, name: (
+        with_words(rows.select("text")).select(F.explode(buckets("hashes", size)).alias("bucket"))
+        .groupBy("bucket").agg(F.count("*").alias(name))
     )
+    counts = count(docs, "n_all").join(count(wanted, "n_trusted"), "bucket", "left")
     filled = (
         spark.range(size).select(F.col("id").cast("int").alias("bucket"))
         .join(counts, "bucket", "left").fillna(0, ["n_all", "n_trusted"])
