@@ -123,11 +123,13 @@ def symbol_moving_avg(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asof_last_trade(spark: SparkSession, root: str) -> DataFrame:
-    return A.asof_last_trade(corrected_quotes(spark, root), corrected_trades(spark, root))
+    fixed = corrected(spark, root)
+    return A.asof_last_trade(K.latest_quotes(fixed), K.latest_trades(fixed))
 
 
 def quote_trade_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return A.quote_trade_timeline(A.trade_moving_avg(corrected_trades(spark, root)), corrected_quotes(spark, root))
+    fixed = corrected(spark, root)
+    return A.quote_trade_timeline(A.trade_moving_avg(K.latest_trades(fixed)), K.latest_quotes(fixed))
 
 
 def prior_day_close(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +303,8 @@ def last_quote_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_prevailing_quote(spark: SparkSession, root: str) -> DataFrame:
-    return A.trade_prevailing_quote(corrected_trades(spark, root), corrected_quotes(spark, root))
+    fixed = corrected(spark, root)
+    return A.trade_prevailing_quote(K.latest_trades(fixed), K.latest_quotes(fixed))
 
 
 def quotes_without_trade(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +320,7 @@ def quote_spread_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def best_bid_offer(spark: SparkSession, root: str) -> DataFrame:
-    return A.best_bid_offer(corrected_quotes(spark, root))
+    return A.best_bid_offer(cut_lineage(corrected_quotes(spark, root), "quotes"))
 
 
 def trade_bars_30min(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,10 @@ micro-batch: a replayed batch rewrites exactly what it wrote before.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +32,7 @@ from tapeline.plans.eod import merge_corrections, read_corrected
 from tapeline.plans.ingest import tag_batches
 from tapeline.schema import INGESTED_COLUMNS, LANDED
 from tapeline.sources.feeds import instant_to_ntz, number_lines
-from tapeline.sources.tables import write_by_date, write_landing
+from tapeline.sources.tables import cut_lineage, write_by_date, write_landing
 
 
 #: A file is read however much older than the newest it is; Spark's default skips those over a week.
@@ -65,9 +68,17 @@ def eod_latest_version(spark: SparkSession, source: str, store: str, checkpoint:
     return _start(landed_stream(spark, source), checkpoint, on_batch, available_now)
 
 
-def _touched_dates(batch: DataFrame) -> DataFrame:
-    # A batch touches a bounded set of dates (the calendar): broadcast-sized.
-    return F.broadcast(batch.select("trade_dt").where(F.col("trade_dt").isNotNull()).distinct())
+def _dates(rows: DataFrame, *columns: str | Column) -> list:
+    """The distinct dates in some columns: one per calendar day at most, whatever the number of rows."""
+    days = rows.select(F.explode(F.array(*columns)).alias("day")).where(F.col("day").isNotNull()).distinct()
+    return sorted(r["day"] for r in days.collect())
+
+
+def _within_days(time: str, days: list) -> Column:
+    """Whether ``time`` falls on one of ``days``, as ranges that stored files can be skipped by."""
+    at = lambda day: F.lit(datetime.combine(day, datetime.min.time())).cast("timestamp_ntz")
+    ranges = ((F.col(time) >= at(day)) & (F.col(time) < at(day + timedelta(days=1))) for day in days)
+    return reduce(Column.__or__, ranges, F.lit(False))
 
 
 def trade_bars(spark: SparkSession, source: str, store: str, bars: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -80,10 +91,8 @@ def trade_bars(spark: SparkSession, source: str, store: str, bars: str, checkpoi
 
     def on_batch(batch: DataFrame, _: int) -> None:
         merge_corrections(spark, batch, store)
-        # A batch touches a bounded set of days (the calendar): broadcast-sized.
-        days = F.broadcast(batch.select(F.to_date("event_tm").alias("bar_dt")).distinct())
-        trades = K.latest_trades(read_corrected(spark, store)).withColumn("bar_dt", F.to_date("event_tm"))
-        touched = trades.join(days, "bar_dt", "left_semi")
+        days = _dates(batch, F.to_date("event_tm"))
+        touched = K.latest_trades(read_corrected(spark, store)).where(_within_days("event_tm", days))
         result = A.trade_bars(touched, 30).withColumn("bar_dt", F.to_date("bar_start"))
         (
             result.write.mode("overwrite")
@@ -107,18 +116,16 @@ def enrich_quotes(spark: SparkSession, source: str, store: str, out: str, checkp
     def on_batch(batch: DataFrame, _: int) -> None:
         merge_corrections(spark, batch, store)
         corrected = read_corrected(spark, store)
-        days = C.sessions(corrected)
-        touched = _touched_dates(batch)
-        after = days.join(touched, "trade_dt", "left_semi").select(F.col("next_dt").alias("trade_dt"))
-        affected = F.broadcast(touched.unionByName(after).where(F.col("trade_dt").isNotNull()).distinct())
-        prior = days.join(affected, "trade_dt", "left_semi").select(F.col("prior_dt").alias("trade_dt"))
-        trades = K.latest_trades(corrected)
-        closes = C.prior_day_close(trades.join(F.broadcast(prior), "trade_dt", "left_semi"), days)
+        days = cut_lineage(C.sessions(corrected), "sessions")
+        touched = _dates(batch, "trade_dt")
+        affected = sorted({*touched, *_dates(days.where(F.col("trade_dt").isin(touched)), "next_dt")})
+        prior = _dates(days.where(F.col("trade_dt").isin(affected)), "prior_dt")
+        trades, quotes = K.latest_trades(corrected), K.latest_quotes(corrected)
         result = A.enrich_quotes(
-            trades.join(affected, "trade_dt", "left_semi"),
-            K.latest_quotes(corrected).join(affected, "trade_dt", "left_semi"),
+            trades.where(F.col("trade_dt").isin(affected)),
+            quotes.where(F.col("trade_dt").isin(affected)),
             days,
-            closes=closes,
+            closes=C.prior_day_close(trades.where(F.col("trade_dt").isin(prior)), days),
         )
         write_by_date(result, out)
 
@@ -167,7 +174,7 @@ def _feed_text_stream(spark: SparkSession, root: str, max_files: int) -> DataFra
     )
 
 
-def _feed_of(path: F.Column) -> F.Column:
+def _feed_of(path: Column) -> Column:
     """The feed that a file belongs to, by the folder it lies in."""
     unknown = F.raise_error(F.concat(F.lit("neither in a csv nor in a json folder: "), path)).cast("string")
     return F.when(path.rlike("(^|/)json/"), "json").when(path.rlike("(^|/)csv/"), "csv").otherwise(unknown)
