@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import slice_start
 from tapeline.operators.closes import last_trade_order, prior_day_close
-from tapeline.operators.series import asof_fill, forward_fill, moving_average
+from tapeline.operators.series import DEFAULT_SLICE_MINUTES, asof_fill, forward_fill, moving_average
 from tapeline.schema import ENRICHED_COLUMNS, KEY, SERIES
 from tapeline.sources.tables import cut_lineage
 
@@ -62,7 +62,12 @@ def price_movement(quotes: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def enrich_quotes(
-    trades: DataFrame, quotes: DataFrame, days: DataFrame, closes: DataFrame | None = None, stage: bool = True
+    trades: DataFrame,
+    quotes: DataFrame,
+    days: DataFrame,
+    closes: DataFrame | None = None,
+    stage: bool = True,
+    slice_minutes: int = DEFAULT_SLICE_MINUTES,
 ) -> DataFrame:
     """The flagship: one row per quote with the latest trade price, the latest trade's
     30-minute average, and bid and ask movement from the prior session's close.
@@ -71,9 +76,12 @@ def enrich_quotes(
     may be passed when the trades given cover only part of the history. With
     ``stage``, the trades with their averages are materialised to the shared
     checkpoint folder first (the moving-average table), so the as-of scan and
-    its slice summary read them instead of recomputing them.
+    its slice summary read them instead of recomputing them. ``slice_minutes``
+    bounds how much of a busy series one task sorts.
     """
-    averaged = moving_average(trades.select(*KEY, "trade_price"), SERIES, "trade_price", "mov_avg_pr")
+    averaged = moving_average(
+        trades.select(*KEY, "trade_price"), SERIES, "trade_price", "mov_avg_pr", slice_minutes=slice_minutes
+    )
     if stage:
         averaged = cut_lineage(averaged)
     matched = asof_fill(
@@ -81,6 +89,7 @@ def enrich_quotes(
         averaged,
         SERIES,
         ["trade_price", "mov_avg_pr"],
+        slice_minutes=slice_minutes,
     ).withColumnsRenamed({"trade_price": "last_trade_price", "mov_avg_pr": "last_mov_avg_pr"})
     if closes is None:
         closes = prior_day_close(trades, days)

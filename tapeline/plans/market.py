@@ -15,6 +15,7 @@ from tapeline.operators import analytics as A
 from tapeline.operators import closes as C
 from tapeline.operators import corrections as K
 from tapeline.operators import selection as S
+from tapeline.operators.series import DEFAULT_SLICE_MINUTES
 from tapeline.schema import ENRICHED, ENRICHED_COLUMNS, KEY
 from tapeline.sources.tables import (
     cut_lineage,
@@ -25,6 +26,7 @@ from tapeline.sources.tables import (
     read_stored,
     read_table,
     save_table,
+    temporary_stages,
     write_by_date,
 )
 
@@ -167,10 +169,12 @@ def eod_partitions(ev: DataFrame) -> DataFrame:
     return ev.where(F.col("partition").isin("T", "Q"))
 
 
-def enriched(spark: SparkSession, root: str) -> DataFrame:
+def enriched(spark: SparkSession, root: str, slice_minutes: int = DEFAULT_SLICE_MINUTES) -> DataFrame:
     """The flagship plan over corrected trades and quotes, not yet stored."""
     fixed = corrected(spark, root)
-    return A.enrich_quotes(K.latest_trades(fixed), K.latest_quotes(fixed), C.sessions(fixed))
+    return A.enrich_quotes(
+        K.latest_trades(fixed), K.latest_quotes(fixed), C.sessions(fixed), slice_minutes=slice_minutes
+    )
 
 
 def regular_hours_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -189,26 +193,33 @@ def regular_hours_quotes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def enrich_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def enrich_quotes(
+    spark: SparkSession, root: str, out: str | None = None, slice_minutes: int = DEFAULT_SLICE_MINUTES
+) -> DataFrame:
     """Flagship job: enrich every quote and store the result partitioned by trade date."""
     out = out or new_location(spark, "enrich_quotes")
-    write_by_date(enriched(spark, root), out)
+    with temporary_stages(spark):
+        write_by_date(enriched(spark, root, slice_minutes), out)
     return read_stored(spark, out, ENRICHED)
 
 
-def enriched_for_day(spark: SparkSession, root: str, day, days: DataFrame | None = None) -> DataFrame:
+def enriched_for_day(
+    spark: SparkSession, root: str, day, days: DataFrame | None = None, fixed: DataFrame | None = None
+) -> DataFrame:
     """The flagship for one date. Trades and quotes are read for that date only;
     the closes come from the prior session, found over the whole history.
-    ``days`` may carry the sessions already computed for a run over many dates."""
+    A run over many dates may pass what it has already computed: the sessions
+    as ``days`` and the corrected events as ``fixed``."""
     day = A.as_date(day)
     days = days if days is not None else trading_sessions(spark, root)
-    trades = corrected_trades(spark, root)
+    trades = K.latest_trades(fixed) if fixed is not None else corrected_trades(spark, root)
+    quotes = K.latest_quotes(fixed) if fixed is not None else corrected_quotes(spark, root)
     # The prior session is looked up first, so its date filters the scan that the closes come from.
     session = days.where(F.col("trade_dt") == F.lit(day)).select("prior_dt").first()
     closes = C.prior_day_close(S.filter_trade_date(trades, session["prior_dt"] if session else None), days)
     return A.enrich_quotes(
         S.filter_trade_date(trades, day),
-        S.filter_trade_date(corrected_quotes(spark, root), day),
+        S.filter_trade_date(quotes, day),
         days,
         closes=closes,
     )
@@ -218,7 +229,8 @@ def enrich_quotes_for_day(spark: SparkSession, root: str, day=None, out: str | N
     """Enrich one processing date and overwrite only that date's partition of the result."""
     day = A.as_date(day) if day is not None else latest_session(spark, root)
     out = out or new_location(spark, "enrich_quotes")
-    write_by_date(enriched_for_day(spark, root, day), out, [day])
+    with temporary_stages(spark):
+        write_by_date(enriched_for_day(spark, root, day), out, [day])
     return read_stored(spark, out, ENRICHED).where(F.col("trade_dt") == F.lit(day))
 
 
@@ -229,25 +241,28 @@ def backfill_enriched_quotes(spark: SparkSession, root: str, out: str | None = N
     are recorded in ``<out>/_done`` only after that. A rerun skips recorded
     dates, so a stopped backfill resumes after the last completed date and no
     date is stored twice. ``stop_after`` ends the run after that many dates.
+    Events of the dates to do are corrected once and stored by date; each date
+    then reads its own and the prior session's.
     """
     out = out or new_location(spark, "enrich_quotes_backfill")
     done_path = f"{out}/_done"
     done = set()
     if path_exists(spark, done_path):
         done = {r[0] for r in spark.read.parquet(done_path).collect()}
-    # One row per trading date: a calendar-sized table, computed once and
-    # driving the loop.
-    days = cut_lineage(trading_sessions(spark, root), "sessions")
-    dates = [r[0] for r in days.select("trade_dt").orderBy("trade_dt").collect()]
-    ran = 0
-    for day in dates:
-        if day in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        write_by_date(enriched_for_day(spark, root, day, days), out, [day])
-        spark.createDataFrame([(day,)], "trade_dt date").write.mode("append").parquet(done_path)
-        ran += 1
+    with temporary_stages(spark):
+        # One row per trading date: a calendar-sized table, computed once and
+        # driving the loop.
+        days = cut_lineage(trading_sessions(spark, root), "sessions")
+        dates = [r[0] for r in days.select("trade_dt").orderBy("trade_dt").collect()]
+        pending = [day for day in dates if day not in done][:stop_after]
+        if pending:
+            first = dates[max(dates.index(pending[0]) - 1, 0)]  # its closes serve the first date to do
+            needed = eod_partitions(events(spark, root)).where(F.col("trade_dt").between(first, pending[-1]))
+            fixed = cut_lineage(K.latest_version(needed), "corrected", by="trade_dt")
+        for day in pending:
+            with temporary_stages(spark):
+                write_by_date(enriched_for_day(spark, root, day, days, fixed), out, [day])
+            spark.createDataFrame([(day,)], "trade_dt date").write.mode("append").parquet(done_path)
     return read_stored(spark, out, ENRICHED)
 
 

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Folders of the stages made within the innermost ``temporary_stages`` block.
+_made_stages: ContextVar[list[str] | None] = ContextVar("made_stages", default=None)
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table, stored as ``<root>/<name>.parquet``."""
@@ -135,15 +141,40 @@ def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", by: str | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared ``spark.checkpoint.dir``
     folder and return it read back, cutting its lineage.
 
     Unlike ``checkpoint()`` on an unpersisted frame, the plan runs once; the
     stored table keeps column pruning and filter pushdown for its readers, and
-    survives the loss of any executor.
+    survives the loss of any executor. With ``by`` it is partitioned by that
+    column, for readers that want a few of its values.
     """
     spark = df.sparkSession
     path = new_location(spark, name)
+    made = _made_stages.get()
+    if made is not None:
+        made.append(path)
+    if by:
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        return read_stored(spark, path, df.schema)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``cut_lineage`` makes within the block when it ends.
+
+    For jobs that store their result within the block: a frame that is read
+    later still needs the stages it was built on.
+    """
+    made: list[str] = []
+    token = _made_stages.set(made)
+    try:
+        yield
+    finally:
+        _made_stages.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tapeline.functions.numbers import parse_price_text
 from tapeline.functions.times import digits
 from tapeline.plans import market
 from tapeline.sources.feeds import scan_feed
-from tapeline.sources.tables import save_table, write_by_date, write_landing
+from tapeline.sources.tables import save_table, scratch_root, write_by_date, write_landing
 
 
 def test_a_batch_ingested_anew_leaves_no_old_row(spark, tmp_path):
@@ -74,6 +75,18 @@ def test_times_are_written_as_the_wall_clock_has_them(spark):
     assert spark.range(1).select(digits(ts, 14)).first()[0] == "20250309023000"
 
 
+def test_a_stored_result_outlives_its_stages(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.001"
+    scratch = Path(scratch_root(spark).removeprefix("file:")) / "tapeline"
+    folders = lambda: set(scratch.glob("*/*"))
+    before = folders()
+    stored = market.enrich_quotes(spark, root, f"{tmp_path}/enriched", slice_minutes=45)
+    assert folders() == before
+    other = market.enriched(spark, root)
+    assert folders() > before
+    assert stored.exceptAll(other).isEmpty() and other.exceptAll(stored).isEmpty()
+
+
 def test_closes_are_read_for_the_prior_session_only(spark, data_root):
     plan = market.enriched_for_day(spark, f"{data_root}/sf0.001", "2025-03-31")._jdf.queryExecution().optimizedPlan().toString()
     assert "= 2025-03-28)" in plan
