@@ -4,8 +4,12 @@ A text is the set of its runs of five words, each weighted by how often the text
 has it and by how rare it is in the corpus. A sample picks one run with a chance
 in proportion to its weight, by numbers that depend on the run alone: two texts
 pick the same with a probability equal to their weighted Jaccard similarity.
-Texts that agree on a whole band of samples are compared exactly, and links of
-high similarity join texts to groups.
+Texts that agree on a whole band of samples and on enough of the others form
+families. Within a family every text is compared exactly with every other, and
+links of high similarity join texts to groups.
+
+Large buckets and families are cut into blocks, and each pair of blocks is compared
+by itself: a task returns one row for each text, not one for each pair.
 """
 
 from __future__ import annotations
@@ -28,6 +32,10 @@ COUNTERS, BLOCKS = 1 << 18, 16
 #: Share of all documents up to which a run has its full weight. A group of near copies may
 #: hold a third of the corpus; what its texts share must not pass for common language.
 COMMON = 0.5
+#: Texts in a block, and about how many bytes of them.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 1 << 20
+#: Runs of words that are compared at a time.
+COLUMNS = 4096
 _ROUND = np.uint64((1 << 42) - 1)
 
 
@@ -120,14 +128,55 @@ def samples(texts: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.nda
     return out, text[first]
 
 
-def similarity(one: bytes, other: bytes, weights: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts."""
-    text, key, n = shingles([one, other])
-    keys, at = np.unique(key, return_inverse=True)
-    both = np.zeros((2, len(keys)))
-    both[text, at] = n * weights[(key % COUNTERS).astype(np.int64)]
-    total = np.maximum(both[0], both[1]).sum()
-    return float(np.minimum(both[0], both[1]).sum() / total) if total else 1.0
+def similarities(ones: list[bytes], others: list[bytes] | None, weights: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each of ``ones`` with each of ``others``, or with each other."""
+    size = len(ones)
+    text, key, n = shingles([*ones, *(others or [])])
+    weight = weights[(key % COUNTERS).astype(np.int64)].astype(np.float64)
+    total = np.bincount(text, n * weight, size + len(others or []))
+    # A run that a text has n times counts as n runs, so that what two texts share is a product of matrices.
+    time = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    text, key, weight = (np.repeat(x, n) for x in (text, key, weight))
+    _, run, held = np.unique(mix(key + (time.astype(np.uint64) << np.uint64(42))), return_inverse=True, return_counts=True)
+    several = held[run] > 1
+    text, weight, run = text[several], weight[several], (np.cumsum(held > 1) - 1)[run[several]]
+    order = np.argsort(run, kind="stable")
+    text, weight, run = text[order], weight[order], run[order]
+    common = np.zeros((size, len(total) - size if others else size))
+    for start in range(0, int(run[-1]) + 1 if len(run) else 0, COLUMNS):
+        a, b = np.searchsorted(run, [start, start + COLUMNS])
+        has, worth = np.zeros((len(total), int(run[b - 1]) - start + 1)), np.zeros(int(run[b - 1]) - start + 1)
+        has[text[a:b], run[a:b] - start] = 1
+        worth[run[a:b] - start] = weight[a:b]
+        common += (has[:size] * worth) @ (has[size:] if others else has).T
+    either = total[:size, None] + (total[size:] if others else total) - common
+    return np.divide(common, either, out=np.ones_like(common), where=either > 0)
+
+
+def agreement(ones: list[bytes], others: list[bytes] | None) -> np.ndarray:
+    """Share of samples in which each of ``ones`` agrees with each of ``others``, or with each other."""
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, BANDS * ROWS) for x in (ones, others or ones))
+    if len(a) * len(b) < COLUMNS:
+        return (a[:, None] == b).mean(axis=2)
+    same = np.zeros((len(a), len(b)), np.uint8)
+    for i in range(BANDS * ROWS):
+        same += a[:, i, None] == b[:, i]
+    return same / (BANDS * ROWS)
+
+
+def linked_rows(alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and for each column of a matrix of links the first row it is connected with, or -1."""
+    rows, columns = np.full(alike.shape[0], -1), np.full(alike.shape[1], -1)
+    for first in np.flatnonzero(alike.any(axis=1)):
+        if rows[first] >= 0:
+            continue
+        reached = np.array([first])
+        while len(reached):
+            rows[reached] = first
+            across = np.flatnonzero(alike[reached].any(axis=0) & (columns < 0))
+            columns[across] = first
+            reached = np.flatnonzero(alike[:, across].any(axis=1) & (rows < 0))
+    return rows, columns
 
 
 def sampled_bands(docs: DataFrame, weights) -> DataFrame:
@@ -155,47 +204,58 @@ def sampled_bands(docs: DataFrame, weights) -> DataFrame:
     return keyed.mapInArrow(sign, "doc_id long, text_key string, bands array<long>, sample binary")
 
 
-def candidate_pairs(texts: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a < b`` of texts to compare, a few for each text and band.
+def links_within(members: DataFrame, compare, least: float) -> DataFrame:
+    """``a, b, n``: for each text and each block it was compared with, how many texts
+    there are like it, and one that it is connected with through them. That is the
+    smallest of the block's texts in its group, so most buckets name the same one.
 
-    In a band's bucket every text meets the first one, and the one before it
-    among those that share the next band too: pairs grow with the number of
-    texts, not with its square, and near texts still meet. Pairs whose samples
-    agree too seldom to reach ``least`` are left out.
+    ``members`` has ``family, doc_id, data, blocks``; all texts of a family are
+    compared, by ``compare``, and are alike from ``least`` on.
     """
-    entries = texts.select(F.col("doc_id").alias("b"), F.posexplode("bands").alias("band", "key"))
-    shared = entries.groupBy("band", "key").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = cut_lineage(entries.join(shared, ["band", "key"]), "buckets")
-    signs = texts.select(F.col("doc_id").alias("b"), "sample", "bands")
-    some = cut_lineage(signs.join(met.select("b").distinct(), "b"), "signs")
-    crowded = met.join(some, "b").select("a", "b", "sample", "band", "key", F.get("bands", (F.col("band") + 1) % BANDS).alias("next"))
-    closer = crowded.repartition("band", "key", "next").sortWithinPartitions("band", "key", "next", "b")
-
-    def neighbours(batches):
-        last = None
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).alias("block")
+    cells = cut_lineage(
+        members.groupBy("family", "blocks", block).agg(F.sort_array(F.collect_list(F.struct("doc_id", "data"))).alias("ones")), "blocks")
+    large = cells.where("blocks > 1")
+    others = large.select("family", F.col("block").alias("other"), F.col("ones").alias("others"))
+    across = large.join(others, "family").where("block < other").select("ones", "others")
+    pairs = cells.select("ones", F.lit(None).cast(cells.schema["ones"].dataType).alias("others")).unionAll(across)
+
+    def link(batches):
         for batch in batches:
-            rows = list(zip(*(batch[c].to_pylist() for c in ("band", "key", "next", "b", "sample"))))
-            before = [last, *rows[:-1]]
-            pairs = [(p[3], p[4], r[3], r[4]) for p, r in zip(before, rows) if p and p[:3] == r[:3]]
-            last = rows[-1] if rows else last
-            columns = list(zip(*pairs)) if pairs else [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.int64(), pa.binary()))],
-                ["a", "sample_a", "b", "sample_b"],
-            )
-
-    near = closer.select("band", "key", "next", "b", "sample").mapInArrow(neighbours, "a long, sample_a binary, b long, sample_b binary")
-    first = some.select(F.col("b").alias("a"), F.col("sample").alias("sample_a"))
-    star = met.where("a <> b").select("a", "b").distinct().join(first, "a").join(some.select("b", F.col("sample").alias("sample_b")), "b")
-    pairs = star.select("a", "sample_a", "b", "sample_b").unionAll(near).where("a <> b").dropDuplicates(["a", "b"])
-
-    def likely(batches):
-        for batch in batches:
-            both = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS) for c in ("sample_a", "sample_b")]
-            alike = (both[0] == both[1]).mean(axis=1) >= least
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(alike))
-
-    return pairs.mapInArrow(likely, "a long, b long")
+            a, b, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for ids, ones, other_ids, others in zip(*(batch[c].to_pylist() for c in ("ids", "ones", "other_ids", "others"))):
+                if others is None and len(ones) == 1:
+                    continue
+                alike = compare(ones, others) >= least - 1e-9
+                if others is None:
+                    np.fill_diagonal(alike, True)
+                rows, columns = linked_rows(alike)
+                ids = np.array(ids)
+                sides = [(ids, rows, alike.sum(axis=1) - (others is None))]
+                if others is not None:
+                    sides.append((np.array(other_ids), columns, alike.sum(axis=0)))
+                for side, first, count in sides:
+                    some = count > 0
+                    a.append(side[some])
+                    b.append(ids[first[some]])
+                    n.append(count[some])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (a, b, n)], ["a", "b", "n"])
+
+    return pairs.select(
+        F.col("ones.doc_id").alias("ids"), F.col("ones.data").alias("ones"),
+        F.col("others.doc_id").alias("other_ids"), F.col("others.data").alias("others"),
+    ).mapInArrow(link, "a long, b long, n long")
+
+
+def families(texts: DataFrame, least: float) -> DataFrame:
+    """``node, root`` for texts that share a band with another and agree with it in ``least`` of all samples."""
+    entries = texts.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    shared = entries.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    met = cut_lineage(entries.join(shared, ["band", "key"]), "buckets")
+    some = texts.select("doc_id", F.col("sample").alias("data")).join(met.select("doc_id").distinct(), "doc_id")
+    members = met.join(some, "doc_id").select(
+        F.xxhash64("band", "key").alias("family"), "doc_id", "data", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
+    return connected_groups(links_within(members, agreement, least).select("a", "b").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -204,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Documents of a group are linked by exact copies or by a weighted Jaccard
     similarity of ``threshold`` or more; ``group_id`` is the smallest
     ``doc_id`` in it, the document's own if nothing is like it. ``n_links``
-    counts the different texts it was found similar to. Null and empty texts
+    counts the different texts of its family that are so similar to it. Null and empty texts
     are copies of each other; so are rows with one ``doc_id`` and one text. Of
     rows without ``doc_id`` none is linked. Other columns are ignored.
     """
@@ -212,29 +272,25 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     weights = spark.sparkContext.broadcast(rarity(docs))
     signed = cut_lineage(sampled_bands(docs, weights), "samples")
     groups = signed.where("doc_id IS NOT NULL").groupBy("text_key").agg(F.min("doc_id").alias("first"))
-    chosen = signed.join(groups, (signed["text_key"] == groups["text_key"]) & (F.col("doc_id") == F.col("first")), "left_semi")
+    # One text for each doc_id, should several have the same.
+    named = groups.groupBy(F.col("first").alias("doc_id")).agg(F.min("text_key").alias("text_key"))
+    chosen = signed.join(named, ["doc_id", "text_key"], "left_semi").dropDuplicates(["doc_id"])
     # Three standard errors of the estimate below the threshold.
     least = threshold - 3 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
-    pairs = cut_lineage(candidate_pairs(chosen.dropDuplicates(["doc_id"]), least), "pairs")
-
-    def compare(batches):
-        for batch in batches:
-            ones, others = encoded(batch["text_a"]), encoded(batch["text_b"])
-            alike = [similarity(a, b, weights.value) >= threshold for a, b in zip(ones, others)]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").where(likely_in(involved, "doc_id")).join(involved, "doc_id", "left_semi")
-    texts = cut_lineage(texts, "texts")
-    compared = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    )
-    links = cut_lineage(compared.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long").distinct(), "alike")
-    linked = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
+    family = families(chosen, least).select(F.col("node").alias("doc_id"), F.col("root").alias("family"))
+
+    involved = cut_lineage(family.join(named, "doc_id"), "families")
+    keyed = docs.select("doc_id", "text").where(likely_in(involved, "doc_id")).select(
+        "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_key"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
+    texts = cut_lineage(keyed.join(involved, ["doc_id", "text_key"]).dropDuplicates(["doc_id"]).drop("text_key"), "texts")
+    sizes = texts.groupBy("family").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("data")) / BLOCK_BYTES, F.lit(1))).alias("blocks"))
+    compare = lambda ones, others: similarities(ones, others, weights.value)
+    links = cut_lineage(links_within(texts.join(sizes, "family"), compare, threshold), "alike")
+    linked = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n_links"))
     return (
         signed.select("doc_id", "text_key").join(groups, "text_key", "left")
-        .join(connected_groups(links).withColumnRenamed("node", "first"), "first", "left")
+        .join(connected_groups(links.select("a", "b")).withColumnRenamed("node", "first"), "first", "left")
         .join(linked, "first", "left")
         .select(
             "doc_id",

@@ -114,6 +114,23 @@ def test_near_duplicates_form_groups(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_every_pair_in_a_crowded_bucket_is_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    base, made = words(30, 200).split(), []
+    for i in range(120):  # three to six changed words: similarities lie on both sides of the threshold
+        text, pick = list(base), random.Random(i)
+        for k in range(3 + i % 4):
+            text[pick.randrange(200)] = f"other{i}x{k}"
+        made.append((i, " ".join(text)))
+    runs = [{tuple(t.split()[k : k + 5]) for k in range(196)} for _, t in made]
+    alike = lambda a, b: len(a & b) / len(a | b)
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "rarity", lambda docs: np.ones(near_duplicates.COUNTERS, np.float32))
+    got = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert {i: r.n_links for i, r in got.items()} == {
+        i: sum(alike(a, b) >= 0.8 for j, b in enumerate(runs) if j != i) for i, a in enumerate(runs)}
+
+
 def test_components_join_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 41)], "a long, b long")
     assert {r.node: r.root for r in components.connected_groups(chain).collect()} == {**dict.fromkeys(range(21), 0), 40: 40, 41: 40}
