@@ -286,12 +286,16 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     # Of equal texts the first stands for all; the others are repeats as a whole.
     same = ["_text_key", "check", "size"]
     sized = searched.select(*key, F.crc32(F.col("text").cast("binary")).alias("check"), F.octet_length("text").alias("size"))
-    firsts = sized.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    firsts = cut_lineage(sized.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "firsts")
     copies = cut_lineage(
         sized.join(firsts.where("n > 1").drop("n"), same).where("doc_id > first").select(*key).distinct(), "copies")
 
-    anchors = shared_anchors(searched, buckets)
-    wanted = cut_lineage(firsts.select("_text_key", F.col("first").alias("doc_id")).join(anchors, "_text_key"), "anchors")
+    # One row for each text, however often it occurs: only texts that may have copies are joined.
+    earliest = firsts.select("_text_key", F.col("first").alias("doc_id"))
+    copied = likely_in(firsts.where("n > 1"), "_text_key")
+    once = searched.where(copied).join(earliest, key, "left_semi").dropDuplicates(key)
+    anchors = shared_anchors(searched.where(~copied).unionAll(once), buckets)
+    wanted = cut_lineage(earliest.join(anchors, "_text_key"), "anchors")
     anchored = searched.where(likely_in(wanted, *key)).join(wanted, key)
     found = cut_lineage(repeated_starts(anchored, buckets), "repeats")
 

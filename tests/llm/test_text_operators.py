@@ -16,6 +16,7 @@ from tapeline.llm import (
     chat, components, decontamination, language, licenses, near_duplicates, packing, quality, repeat_removal, sharding,
     token_counts,
 )
+from tapeline.llm import repeats as repeats_module
 from tapeline.llm.tokens import TokenIds, tokenizer_path
 
 BPE = "byte_bpe_50k.json"
@@ -70,6 +71,16 @@ def test_repeats_equal_brute_force(docs, texts, empty):
     assert cut[5] == "" and cut[4] == texts[4][1] and texts[4][1] not in cut[6]
 
 
+def test_anchors_are_taken_once_from_equal_texts(spark, monkeypatch):
+    seen, shared_anchors = [], repeats_module.shared_anchors
+    monkeypatch.setattr(repeats_module, "shared_anchors", lambda docs, n: seen.append(docs.count()) or shared_anchors(docs, n))
+    text = words(20, 60)
+    rows = [*((i, text) for i in range(30)), (0, text), (40, text + " and more"), (41, words(21, 60))]
+    got = {r.doc_id: r.n_removed for r in repeat_removal.summarize_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert seen == [3]
+    assert got == {**dict.fromkeys(range(1, 30), len(text)), 0: 0, 40: len(text), 41: 0}
+
+
 def test_packing_is_gapless_and_whole(docs, texts, empty):
     rows = packing.pack_sequences(docs, tokenizer_path(BPE), 256).collect()
     library, sequences, pieces = Tokenizer.from_file(tokenizer_path(BPE)), defaultdict(list), defaultdict(list)
