@@ -3,9 +3,9 @@
 The score is a log-likelihood ratio: words and word pairs are hashed to a fixed
 number of buckets, one multinomial is counted over trusted documents and one
 over the whole corpus, and a text's score is the mean, over its words and
-pairs, of the logarithm of trusted over corpus probability. Every document is
-kept or not by comparing its score with a fixed threshold; nothing is drawn at
-random.
+pairs, of the logarithm of trusted over corpus probability. A mean over a whole
+text drowns single words, so a text also fails by one word that trusted documents
+avoid, insults for example. Nothing is drawn at random.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from tapeline.llm.text import documents
 SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+#: Buckets in which documents are counted by word. Trusted documents avoid a word if they
+#: hold it at most this part as often as all documents do; chance alone rarely leaves it out.
+WORDS, AVOIDED = 1 << 20, 1 / 8
 
 
 def with_words(docs: DataFrame) -> DataFrame:
@@ -39,33 +42,47 @@ def buckets(hashes: str, size: int) -> Column:
     return F.concat(words, pairs)
 
 
+def word_bucket(h: Column, size: int) -> Column:
+    """The bucket of a single word; they follow the ``size`` buckets of words and pairs."""
+    return F.pmod(h, F.lit(WORDS)).cast("int") + size
+
+
 def score_weights(docs: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     """One row with ``weights``: for each bucket the log ratio of its smoothed
-    probabilities among the documents listed in ``trusted`` and among all.
+    probabilities among the documents listed in ``trusted`` and among all, and
+    then for each ``word_bucket`` -1 if trusted documents avoid it, else 0.
 
-    Counts cover every document; the result holds ``size`` numbers whatever the
+    Counts cover every document; the result has the same length whatever the
     corpus. Without trusted words all weights are the same and favour no text.
     """
     spark = docs.sparkSession
     listed = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
     wanted = docs.select("doc_id", "text").where(likely_in(listed, "doc_id")).join(listed, "doc_id", "left_semi")
+    # A document counts once for each of its words, and once in a last bucket for itself.
+    last = size + WORDS
+    held = F.array_distinct(F.transform("hashes", lambda h: word_bucket(h, size)))
     count = lambda rows, name: (
-        with_words(rows.select("text")).select(F.explode(buckets("hashes", size)).alias("bucket"))
+        with_words(rows.select("text"))
+        .select(F.explode(F.concat(buckets("hashes", size), held, F.array(F.lit(last)))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias(name))
     )
     counts = count(docs, "n_all").join(count(wanted, "n_trusted"), "bucket", "left")
     filled = (
-        spark.range(size).select(F.col("id").cast("int").alias("bucket"))
+        spark.range(last + 1).select(F.col("id").cast("int").alias("bucket"))
         .join(counts, "bucket", "left").fillna(0, ["n_all", "n_trusted"])
     )
     row = filled.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "n_all", "n_trusted"))).alias("rows"),
-        F.sum("n_all").alias("all"), F.sum("n_trusted").alias("trusted"),
+        *(F.sum(F.when(F.col("bucket") < size, F.col(n))).alias(name) for n, name in (("n_all", "all"), ("n_trusted", "trusted"))),
+        (F.max(F.when(F.col("bucket") == last, F.col("n_trusted")))
+         / F.greatest(F.max(F.when(F.col("bucket") == last, F.col("n_all"))), F.lit(1))).alias("share"),
     )
     ratio = lambda r: (
         F.log((r["n_trusted"] + 1) / (F.col("trusted") + size)) - F.log((r["n_all"] + 1) / (F.col("all") + size))
     )
-    return row.select(F.transform("rows", ratio).alias("weights"))
+    avoided = lambda r: r["n_trusted"] + 1 <= AVOIDED * (r["n_all"] * F.col("share") + 1)
+    weight = lambda r: F.when(r["bucket"] < size, ratio(r)).when(avoided(r), -1.0).otherwise(0.0)
+    return row.select(F.transform("rows", weight).alias("weights"))
 
 
 def with_repeats(docs: DataFrame) -> DataFrame:
@@ -106,7 +123,8 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
     Columns: ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept, score``. A text fails the base rules if
     it has under 10 words or over a fifth of them stand in repeated windows;
-    any other text is kept if its score reaches ``threshold``. A null or blank
+    any other text is kept if its score reaches ``threshold`` and it has no word
+    that trusted documents avoid. A null or blank
     text has no words, a null score, and fails. Other columns are ignored.
     """
     weights = score_weights(docs, trusted, size)
@@ -117,9 +135,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
         with_repeats(with_words(docs.select("doc_id", "text")))
         .withColumn("lines", lines)
         .withColumn("buckets", buckets("hashes", size))
+        # Each column is read once, so that the optimizer puts the array in its place and no row carries it.
         .withColumn("weights", weights.scalar())
+        .withColumn("marks", weights.scalar())
     )
     total = F.aggregate("buckets", F.lit(0.0), lambda s, b: s + F.get(F.col("weights"), b))
+    avoided = F.exists("hashes", lambda h: F.get(F.col("marks"), word_bucket(h, size)) < 0)
     n_words = F.size("words").cast("long")
     failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
     return (
@@ -129,9 +150,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
             without(SYMBOLS).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             "n_repeat_words", failed.alias("base_failed"),
-            F.when(F.size("buckets") > 0, total / F.size("buckets")).alias("score"),
+            F.when(F.size("buckets") > 0, total / F.size("buckets")).alias("score"), avoided.alias("avoided"),
         )
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("score") >= threshold, F.lit(False)))
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("avoided") & F.coalesce(F.col("score") >= threshold, F.lit(False)))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
     )
 

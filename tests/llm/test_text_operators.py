@@ -188,6 +188,17 @@ def test_quality_counts_equal_brute_force(spark, docs, texts, empty):
     assert quality.score_quality(empty, trusted).count() == 0
 
 
+def test_one_insult_in_a_long_text_is_enough(spark):
+    # Made-up texts of common words; every fourth has one made-up insult in 300 words.
+    common = words(50, 20).split()
+    text = lambda i: " ".join(random.Random(i).choices(common, k=300))
+    insulting = lambda i: i % 4 == 0
+    table = spark.createDataFrame([(i, text(i) + (" blorgface" if insulting(i) else "")) for i in range(120)], "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(60) if not insulting(i)], "doc_id long")
+    kept = {r.doc_id for r in quality.score_quality(table, trusted).where("kept").collect()}
+    assert kept == {i for i in range(120) if not insulting(i)}
+
+
 def test_shards_are_even_and_numbered(docs, texts, empty):
     rows = sharding.assign_shards(docs, 4).collect()
     slots = defaultdict(list)
