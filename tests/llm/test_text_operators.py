@@ -195,7 +195,7 @@ def test_one_insult_in_a_long_text_is_enough(spark):
     insulting = lambda i: i % 4 == 0
     table = spark.createDataFrame([(i, text(i) + (" blorgface" if insulting(i) else "")) for i in range(120)], "doc_id long, text string")
     trusted = spark.createDataFrame([(i,) for i in range(60) if not insulting(i)], "doc_id long")
-    kept = {r.doc_id for r in quality.score_quality(table, trusted).where("kept").collect()}
+    kept = {r.doc_id for r in quality.score_quality(table, trusted, size=1000).collect() if r.kept}
     assert kept == {i for i in range(120) if not insulting(i)}
 
 
