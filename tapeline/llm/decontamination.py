@@ -6,10 +6,14 @@ or moves on. Runs a few edits apart soon write the same words again, so edit
 distance becomes Hamming distance, and runs whose written words agree at a few
 sampled steps are candidates. Several walks and several starts in each item make
 a miss unlikely; an edit distance over the whole item decides.
+
+Items too short for walks are cut into one part more than they may have edits. One
+part is then left whole, and its exact words lead to the item.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +24,12 @@ from pyspark.sql import functions as F
 from tapeline.llm.text import PUNCTUATION, chunks, documents, hashed_words, mix
 
 WALKS, STEPS, SAMPLED = 6, 12, 6
-#: Starts taken in an item, at its longest words; words an item needs to be looked for.
-STARTS, SHORTEST = 8, 5
+#: Starts taken in an item, at its longest words; words from which an item is found by walks.
+STARTS, LONG = 8, 16
+#: Punctuation and characters of scripts that put no spaces between words; each character counts as a word.
+_SPACELESS = re.compile(
+    "[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20]"
+    "|([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3021-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 #: Bytes of benchmark text that one pass over the documents looks for.
 BLOCK_BYTES = 16 << 20
 _FILTER = (1 << 24) - 1
@@ -31,6 +39,23 @@ def _low(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_FILTER)).astype(np.int64)
 
 
+def _prepared(text: str | None) -> bytes:
+    return _SPACELESS.sub(r" \1 ", (text or "").lower()).encode()
+
+
+def _most(size: int, similarity: float) -> int:
+    """Edits that an item of ``size`` words may have."""
+    return int(size * (1 - similarity) + 1e-9)
+
+
+def run_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A key of the ``size`` words from each start on."""
+    key = np.full(len(starts), np.uint64(size))
+    for i in range(size):
+        key = mix(key * np.uint64(31) ^ words[starts + i])
+    return key
+
+
 def _plan() -> tuple[np.ndarray, list[set[int]]]:
     """Salts of the coins, and the steps each walk samples; the first is always among them."""
     random = np.random.RandomState(11)
@@ -62,16 +87,27 @@ class ItemIndex:
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
+    part_first: np.ndarray  # by low bits, which word hashes some part of a short item starts with
+    parts: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by words in a part: keys, item, offset
 
 
-def index_items(items: list[tuple]) -> ItemIndex:
-    """Index ``(item_id, text)`` pairs; items under ``SHORTEST`` words are left out."""
+def index_items(items: list[tuple], similarity: float) -> ItemIndex:
+    """Index ``(item_id, text)`` pairs; items without words are left out."""
     ids, found, keys, owner, offset = [], [], [], [], []
-    first = np.zeros(_FILTER + 1, bool)
+    first, part_first = np.zeros(_FILTER + 1, bool), np.zeros(_FILTER + 1, bool)
+    short: dict[int, list[tuple]] = {}
     for item_id, text in items:
-        lower = (text or "").lower().encode()
+        lower = _prepared(text)
         words, _ = hashed_words([lower], PUNCTUATION)
-        if len(words) < SHORTEST:
+        if not len(words):
+            continue
+        if len(words) < LONG:
+            edges = np.linspace(0, len(words), min(_most(len(words), similarity) + 1, len(words)) + 1).astype(int).tolist()
+            for a, b in zip(edges, edges[1:]):
+                short.setdefault(b - a, []).append((run_keys(words, np.array([a]), b - a)[0], len(ids), a))
+                part_first[_low(words[a : a + 1])] = True
+            ids.append(item_id)
+            found.append(words)
             continue
         edge = np.diff(PUNCTUATION[np.frombuffer(lower, np.uint8)].astype(np.int8), prepend=1, append=1)
         sizes = np.flatnonzero(edge == 1) - np.flatnonzero(edge == -1)
@@ -93,7 +129,11 @@ def index_items(items: list[tuple]) -> ItemIndex:
     pick = lambda parts: np.concatenate([*parts, np.zeros(0, np.int64)]).astype(np.int64)[order]
     some = np.zeros(_FILTER + 1, bool)
     some[_low(keys)] = True
-    return ItemIndex(ids, found, first, some, keys[order], pick(owner), pick(offset))
+    parts = {}
+    for size, entries in short.items():
+        key, item, at = zip(*sorted(entries))
+        parts[size] = np.array(key, np.uint64), np.array(item), np.array(at)
+    return ItemIndex(ids, found, first, some, keys[order], pick(owner), pick(offset), part_first, parts)
 
 
 def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> int:
@@ -111,24 +151,30 @@ def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> int:
 def find_items(texts: list[bytes], index: ItemIndex, similarity: float) -> list[tuple[int, int, float]]:
     """``(text, item, similarity)`` for each item that a text holds."""
     words, at = hashed_words(texts, PUNCTUATION)
-    starts = np.flatnonzero(index.first[_low(words)])
-    if not len(starts):
-        return []
-    candidates = []
-    for walk in range(WALKS):
+    candidates = [np.zeros((0, 3), np.int64)]
+
+    def look_up(starts, key, keys, item, offset):
+        low, high = (np.searchsorted(keys, key, side=side) for side in ("left", "right"))
+        hit = np.repeat(starts, high - low)
+        entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
+        text = np.searchsorted(at, hit, side="right") - 1
+        candidates.append(np.stack([text, item[entry], hit - offset[entry]], axis=1))
+
+    starts = np.flatnonzero(index.first[_low(words)]) if len(index.keys) else np.zeros(0, np.int64)
+    for walk in range(WALKS if len(starts) else 0):
         key, _ = walk_keys(words, starts, walk)
         likely = np.flatnonzero(index.some[_low(key)])
-        low, high = (np.searchsorted(index.keys, key[likely], side=side) for side in ("left", "right"))
-        hit = np.repeat(likely, high - low)
-        entry = np.arange(len(hit)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
-        text = np.searchsorted(at, starts[hit], side="right") - 1
-        candidates.append(np.stack([text, index.item[entry], starts[hit] - index.offset[entry]], axis=1))
+        look_up(starts[likely], key[likely], index.keys, index.item, index.offset)
+    starts = np.flatnonzero(index.part_first[_low(words)]) if index.parts else starts
+    for size, part in index.parts.items():
+        inside = starts[starts + size <= len(words)]
+        look_up(inside, run_keys(words, inside, size), *part)
     best: dict[tuple[int, int], float] = {}
     for text, item, start in np.unique(np.concatenate(candidates), axis=0).tolist():
         if best.get((text, item)) == 1.0:
             continue
         wanted = index.words[item]
-        most = int(len(wanted) * (1 - similarity) + 1e-9)
+        most = _most(len(wanted), similarity)
         a, b = max(start, at[text]), min(start + len(wanted), at[text + 1])
         if np.array_equal(words[a:b], wanted):
             best[text, item] = 1.0
@@ -145,8 +191,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.
     text``) that a text of ``docs`` (``doc_id, text``) holds.
 
     Similarity is 1 less the share of the item's words that must be edited;
-    case and punctuation don't count. Items of fewer than five words, null ones
-    among them, say too little to be found. Items are looked for in blocks of a
+    case and punctuation don't count. An item of one common word is found in every
+    text with that word; null items and those without words are never found. Where
+    a script has no spaces, characters stand for words. Items are looked for in blocks of a
     bounded size, with one pass over the documents for each. Repeated rows are
     reported as often as they occur.
     """
@@ -165,9 +212,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.
 
 def _search(docs: DataFrame, items: list[tuple], similarity: float, schema: str) -> DataFrame:
     def search(batches):
-        index = index_items(items)
+        index = index_items(items, similarity)
         for batch in batches:
-            texts = [(t or "").lower().encode() for t in batch["text"].to_pylist()]
+            texts = [_prepared(t) for t in batch["text"].to_pylist()]
             rows = [
                 (a + text, index.ids[item], alike)
                 for a, b in chunks(texts) for text, item, alike in find_items(texts[a:b], index, similarity)

@@ -158,6 +158,19 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     assert decontamination.find_contamination(leaks, table.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found():
+    items = [(i, words(400 + i, 1 + i % 15)) for i in range(300)] + [(300, "今日はとても良い天気です。")]
+    index = decontamination.index_items(items, 0.8)
+    for i, text in items[:300]:
+        split = text.split()
+        exact = f"{words(800 + i, 20)} {text}. {words(1200 + i, 9)}"
+        split[i % len(split)] = "other"
+        found = {(t, index.ids[item]) for t, item, _ in decontamination.find_items([exact.encode(), " ".join(split).encode()], index, 0.8)}
+        assert (0, i) in found and ((1, i) in found) == (len(split) >= 5)
+    leak = decontamination._prepared("昨日、今日はとても良い天気ですと言った")
+    assert [index.ids[item] for _, item, _ in decontamination.find_items([leak], index, 0.8)] == [300]
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     make = lambda seed, letters, n: " ".join("".join(random.Random(seed * 999 + i).choices(letters, k=5)) for i in range(n))
     rows = [(make(s, "aeioust", 40), "one") for s in range(40)] + [(make(s, "xyzkwüa", 40), "two") for s in range(40)]
