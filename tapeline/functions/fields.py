@@ -33,11 +33,28 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, F.lit(i))
 
 
-def parse_json_object(line: Column) -> Column:
-    """The line as a VARIANT when it is exactly one JSON object, else null."""
+def parse_json_object(line: Column, keys: list[str]) -> Column:
+    """The line as a VARIANT when it is exactly one JSON object, else null.
+
+    The line is parsed as the first of two elements, so that a second document
+    behind it is noticed. The parser refuses objects that name a key twice: those
+    are read once more, for ``keys`` alone, and the last value of a key counts.
+    """
     cleaned = F.regexp_replace(line, _NON_NUMERIC_TOKEN, '"$1"')
     one_object = line.rlike("^" + _JSON_SPACE + r"\{[\s\S]*\}" + _JSON_SPACE + "$")
-    return F.when(one_object, F.try_parse_json(cleaned))
+    pair = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(",0]")))
+    alone = F.try_variant_get(pair, "$[1]", "string") == "0"
+    fields = ", ".join(f"`{k}` VARIANT" for k in keys)
+    repeated = F.from_json(
+        F.concat(F.lit('{"doc":'), cleaned, F.lit(',"end":0}')),
+        f"doc STRUCT<{fields}>, end INT, bad STRING",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"},
+    )
+    last_values = F.when((repeated["end"] == 0) & repeated["bad"].isNull(), F.to_variant_object(repeated["doc"]))
+    return F.when(
+        one_object,
+        F.when(pair.isNull(), last_values).when(alone, F.try_variant_get(pair, "$[0]", "variant")),
+    )
 
 
 def json_key(doc: Column, key: str) -> Column:
@@ -48,7 +65,7 @@ def json_key(doc: Column, key: str) -> Column:
 def extract_json_fields(line: Column, keys: list[str]) -> Column:
     """A struct of the given top-level keys (as VARIANT values) of a one-object JSON line;
     null for a line that is not exactly one JSON object. Keys match case-sensitively."""
-    doc = parse_json_object(line)
+    doc = parse_json_object(line, keys)
     return F.when(doc.isNotNull(), F.struct(*[json_key(doc, k).alias(k) for k in keys]))
 
 

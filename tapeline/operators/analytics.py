@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.times import slice_start
 from tapeline.operators.closes import last_trade_order, prior_day_close
+from tapeline.operators.selection import project_quotes
 from tapeline.operators.series import DEFAULT_SLICE_MINUTES, asof_fill, forward_fill, moving_average
 from tapeline.schema import ENRICHED_COLUMNS, KEY, SERIES
 from tapeline.sources.tables import cut_lineage
@@ -84,15 +85,19 @@ def enrich_quotes(
     )
     if stage:
         averaged = cut_lineage(averaged)
-    matched = asof_fill(
-        quotes.select(*KEY, "bid_price", "bid_size", "ask_price", "ask_size"),
-        averaged,
-        SERIES,
-        ["trade_price", "mov_avg_pr"],
-        slice_minutes=slice_minutes,
-    ).withColumnsRenamed({"trade_price": "last_trade_price", "mov_avg_pr": "last_mov_avg_pr"})
     if closes is None:
         closes = prior_day_close(trades, days)
+    return enrich_from_stages(quotes, averaged, closes, slice_minutes)
+
+
+def enrich_from_stages(
+    quotes: DataFrame, averaged: DataFrame, closes: DataFrame, slice_minutes: int = DEFAULT_SLICE_MINUTES
+) -> DataFrame:
+    """One row per quote, with trade values from two finished stages alone: ``averaged``
+    (trades with ``mov_avg_pr``) and ``closes`` (dated to the session that uses them)."""
+    matched = asof_fill(
+        project_quotes(quotes), averaged, SERIES, ["trade_price", "mov_avg_pr"], slice_minutes=slice_minutes
+    ).withColumnsRenamed({"trade_price": "last_trade_price", "mov_avg_pr": "last_mov_avg_pr"})
     return price_movement(matched, closes).select(ENRICHED_COLUMNS)
 
 
@@ -284,6 +289,36 @@ def spread_quantiles(quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def symbol_report(trades: DataFrame, quotes: DataFrame, days: DataFrame) -> DataFrame:
+    """One row per date and traded symbol over all exchanges together: prices, volume,
+    volume-weighted price, counts, and the change from the close of the session before.
+
+    Trades are ordered by time, sequence, then exchange.
+    """
+    order = F.struct("event_tm", "event_seq_nb", "exchange")
+    priced = F.when(F.col("trade_price").isNotNull(), F.col("trade_size").cast("long"))
+    daily = trades.groupBy("trade_dt", "symbol").agg(
+        F.min_by("trade_price", order).alias("open"),
+        F.max("trade_price").alias("high"),
+        F.min("trade_price").alias("low"),
+        F.max_by("trade_price", order).alias("close"),
+        F.coalesce(F.sum(F.col("trade_size").cast("long")), F.lit(0)).alias("volume"),
+        F.when(
+            F.sum(priced) != 0, F.sum(F.col("trade_price") * F.col("trade_size")).cast("double") / F.sum(priced)
+        ).alias("vwap"),
+        F.count(F.lit(1)).alias("trades"),
+    )
+    quoted = quotes.groupBy("trade_dt", "symbol").agg(F.count(F.lit(1)).alias("quotes"))
+    # ``days`` has one row per trading date.
+    served = F.broadcast(days.select("trade_dt", "next_dt"))
+    earlier = daily.join(served, "trade_dt").select(F.col("next_dt").alias("trade_dt"), "symbol", F.col("close").alias("prior_close"))
+    return daily.join(quoted, ["trade_dt", "symbol"], "left").join(earlier, ["trade_dt", "symbol"], "left").select(
+        "trade_dt", "symbol", "open", "high", "low", "close", "volume", "vwap", "trades",
+        F.coalesce("quotes", F.lit(0)).alias("quotes"), "prior_close",
+        (F.col("close") - F.col("prior_close")).alias("change"),
+    )
+
+
 def best_bid_offer(quotes: DataFrame) -> DataFrame:
     """At every quote, the best bid and ask across the symbol's exchanges that day.
 

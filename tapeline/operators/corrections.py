@@ -8,10 +8,11 @@ task reaches the reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.schema import CORRECTED_COLUMNS, KEY, QUOTE_VALUES, TRADE_VALUES, VALUES
+from tapeline.operators.closes import last_trade_order
+from tapeline.schema import CORRECTED_COLUMNS, KEY, QUOTE_VALUES, SERIES, TRADE_VALUES, VALUES, VERSIONS
 
 EVENT = ["rec_type"] + KEY
 
@@ -63,6 +64,62 @@ def latest_version(events: DataFrame) -> DataFrame:
     )
 
 
+def version_history(events: DataFrame) -> DataFrame:
+    """Every version of each event with the period in which it was current.
+
+    Of the rows that arrive at one time the latest version counts, and a version
+    that repeats the values before it continues them. ``version_nb`` counts from 1;
+    ``valid_to`` is null for the version that still holds. An event has at most one
+    row for each arrival time by the time its versions are put in order.
+    """
+    versions = own_values(with_known_series(events).select(*EVENT, *VALUES, "arrival_tm"))
+    arrived = versions.groupBy(*EVENT, "arrival_tm").agg(
+        F.max(F.struct(version_order(F.col("arrival_tm")).alias("o"), F.struct(*VALUES).alias("values"))).alias("v")
+    )
+    order = Window.partitionBy(*EVENT).orderBy("arrival_tm")
+    changes = arrived.select(*EVENT, "arrival_tm", F.col("v.values").alias("values")).withColumn(
+        "before", F.lag("values").over(order)
+    )
+    kept = changes.where(F.col("before").isNull() | ~F.col("values").eqNullSafe(F.col("before")))
+    return kept.select(
+        *EVENT,
+        F.row_number().over(order).alias("version_nb"),
+        *[F.col("values")[c].alias(c) for c in VALUES],
+        F.col("arrival_tm").alias("valid_from"),
+        F.lead("arrival_tm").over(order).alias("valid_to"),
+    ).select(VERSIONS.fieldNames())
+
+
+def daily_restatements(events: DataFrame) -> DataFrame:
+    """Series whose daily close, high, low or volume late rows have changed.
+
+    Published figures use the rows that had arrived by the end of the trade date,
+    final figures all of them. Both versions of an event come from one aggregate,
+    so the landed rows are read and shuffled once.
+    """
+    rows = with_known_series(events.where(F.col("rec_type") == "T")).select(*KEY, *TRADE_VALUES, "arrival_tm")
+    version = F.struct("arrival_tm", *TRADE_VALUES)
+    in_time = F.to_date("arrival_tm") <= F.col("trade_dt")
+    both = rows.groupBy(*KEY).agg(F.max(F.when(in_time, version)).alias("published"), F.max(version).alias("final"))
+    figures = []
+    for side in ("published", "final"):
+        price = F.col(f"{side}.trade_price")
+        known = F.when(F.col(side).isNotNull(), last_trade_order())
+        figures += [
+            F.max_by(price, known).alias(f"{side}_close"),
+            F.max(price).alias(f"{side}_high"),
+            F.min(price).alias(f"{side}_low"),
+            F.coalesce(F.sum(f"{side}.trade_size"), F.lit(0)).cast("long").alias(f"{side}_volume"),
+        ]
+    names = ("close", "high", "low", "volume")
+    same = [F.col(f"published_{n}").eqNullSafe(F.col(f"final_{n}")) for n in names]
+    return (
+        both.groupBy(*SERIES).agg(*figures)
+        .where(~F.least(*same))
+        .select(*SERIES, *[f"{side}_{n}" for n in names for side in ("published", "final")])
+    )
+
+
 def latest_trades(corrected: DataFrame) -> DataFrame:
     """Corrected trades: key, price and size."""
     return corrected.where(F.col("rec_type") == "T").select(*KEY, *TRADE_VALUES)

@@ -71,3 +71,46 @@ def jobs_without_success(status_events: DataFrame) -> DataFrame:
     return latest.where(F.col("_last.status") == "failed").select(
         "job_id", "_last.updated_tm", "events", F.col("_last.message").alias("last_message")
     )
+
+
+# Jobs by stage: each stage reads the results of the one before it. Reports of single
+# symbols (``report_<symbol>``) belong to the last stage.
+STAGES = {"ingest_nyse_csv": 1, "ingest_nasdaq_json": 1, "eod_load": 2, "analytical_etl": 3}
+REPORT = "report_"
+
+
+def plan_reruns(status_events: DataFrame) -> DataFrame:
+    """For each run date the jobs that must run again, by stage, with the first reason
+    that applies: ``not_run``, ``failed``, or ``outdated`` when a job of an earlier stage
+    must run or has run since.
+    """
+    named = F.create_map(*[F.lit(x) for pair in STAGES.items() for x in pair])
+    stage = F.coalesce(named[F.col("job_name")], F.when(F.col("job_name").startswith(REPORT), 3))
+    last = (
+        status_events.withColumn("stage", stage).where(F.col("stage").isNotNull())
+        .groupBy(F.to_date("updated_tm").alias("run_dt"), "stage", "job_name")
+        .agg(F.max(F.struct("updated_tm", "seq")).alias("at"), F.max_by("status", latest_first()).alias("status"))
+    )
+    expected = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(j).alias("job_name")) for j, s in STAGES.items()]))
+    due = last.select("run_dt").distinct().select("run_dt", expected.alias("job")).select("run_dt", "job.*")
+    key = ["run_dt", "stage", "job_name"]
+    jobs = due.join(last, key, "full").withColumn(
+        "reason", F.when(F.col("at").isNull(), "not_run").when(F.col("status") != "success", "failed")
+    )
+    of_stage = lambda n, value: F.max(F.when(F.col("stage") == n, value))
+    days = jobs.groupBy("run_dt").agg(
+        *[of_stage(n, F.col("reason").isNotNull()).alias(f"must_{n}") for n in (1, 2)],
+        *[of_stage(n, F.col("at")).alias(f"at_{n}") for n in (1, 2)],
+    )
+    second = F.col("must_2") | F.col("must_1") | F.coalesce(F.col("at_1") > F.col("at_2"), F.lit(False))
+    since = lambda n: F.coalesce(F.col(f"at_{n}") > F.col("at"), F.lit(False))
+    outdated = (
+        F.when(F.col("stage") == 2, F.col("must_1") | since(1))
+        .when(F.col("stage") == 3, F.col("must_1") | second | since(1) | since(2))
+    )
+    return (
+        jobs.join(days, "run_dt")
+        .withColumn("reason", F.coalesce("reason", F.when(outdated, "outdated")))
+        .where(F.col("reason").isNotNull())
+        .select("run_dt", "stage", "job_name", "reason", F.col("at.updated_tm").alias("last_tm"))
+    )

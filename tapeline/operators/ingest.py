@@ -23,17 +23,15 @@ from tapeline.functions.fields import (
 )
 from tapeline.functions.numbers import parse_integer_text, parse_price_text
 from tapeline.functions.times import parse_date_text, parse_event_time
-from tapeline.schema import INGESTED_COLUMNS, PRICE
+from tapeline.operators.corrections import EVENT, version_order
+from tapeline.operators.series import previous_values
+from tapeline.schema import INGESTED_COLUMNS, PRICE, VALUES
 
 MALFORMED_JSON = "malformed_json"
 UNKNOWN_TYPE = "unknown_type"
 BAD_FIELD = "bad_field"
 
 
-def _present(text: Column) -> Column:
-    return text.isNotNull() & (F.length(text) > 0)
-
-
 def _common_event(parsed: DataFrame, reason: Column) -> DataFrame:
     """Project parsed pieces to the landing schema; bad rows keep only the line.
 
@@ -65,7 +63,7 @@ def _reason(prefix: Column | None = None) -> Column:
     known = F.col("rec_type").isin("T", "Q")
     needed = (
         F.col("trade_dt").isNotNull() & F.col("event_tm").isNotNull() & F.col("event_seq_nb").isNotNull()
-        & _present(F.col("symbol")) & _present(F.col("exchange"))
+        & F.col("symbol").isNotNull() & F.col("exchange").isNotNull()
         & F.col("_price").isNotNull() & F.col("_size").isNotNull()
     )
     quote_sides = (F.col("rec_type") == "T") | (F.col("_ask_price").isNotNull() & F.col("_ask_size").isNotNull())
@@ -115,7 +113,7 @@ def ingest_json(lines: DataFrame) -> DataFrame:
     """
     keys = ["event_type", "trade_dt", "symbol", "event_tm", "event_seq_nb", "exchange",
             "price", "size", "bid_pr", "bid_size", "ask_pr", "ask_size"]
-    docs = lines.select(*_LINE, parse_json_object(F.col("line")).alias("_doc"))
+    docs = lines.select(*_LINE, parse_json_object(F.col("line"), keys).alias("_doc"))
     # Each key is looked up in the document once; the typed readings below
     # work on these small values.
     values = docs.select(
@@ -197,3 +195,49 @@ def bad_line_counts(events: DataFrame) -> DataFrame:
         "feed", "delivery_dt", "reject_reason", "bad_lines", "files",
         (F.col("bad_lines") / F.col("all_lines")).cast("double").alias("share"),
     )
+
+
+def trace_corrected_events(events: DataFrame) -> DataFrame:
+    """The latest version of each parsed event with the feed line that supplied it.
+
+    Of lines with the same values and arrival the first by path and line counts.
+    ``first_file_path`` and ``first_line_no`` name the line that first delivered the
+    event; ``lines`` counts all that carried it.
+    """
+    line = F.struct("file_path", "line_no")
+    versions = events.where(F.col("partition").isin("T", "Q")).groupBy(*EVENT, *VALUES, "arrival_tm").agg(
+        F.min(line).alias("line"), F.count(F.lit(1)).alias("lines")
+    )
+    found = versions.groupBy(*EVENT).agg(
+        F.max_by(F.struct(*VALUES, "arrival_tm", "line"), version_order(F.col("arrival_tm"))).alias("last"),
+        F.min(F.struct("arrival_tm", "line")).alias("first"),
+        F.sum("lines").alias("lines"),
+    )
+    return found.select(
+        *EVENT, *[F.col("last")[c].alias(c) for c in VALUES], "last.arrival_tm", "last.line.file_path", "last.line.line_no",
+        F.col("first.line.file_path").alias("first_file_path"), F.col("first.line.line_no").alias("first_line_no"), "lines",
+    )
+
+
+#: Sequence numbers that one task puts in order, of an exchange that numbers without large leaps.
+SEQUENCE_SLICE = 1 << 16
+
+
+def feed_sequence_gaps(events: DataFrame) -> DataFrame:
+    """Runs of sequence numbers that no event of an exchange has, between those that do.
+
+    ``before_tm`` and ``after_tm`` are the times of the events next to the gap. An
+    exchange's numbers are put in order in slices, so none of them fills a task.
+    """
+    numbers = events.where(F.col("partition").isin("T", "Q")).groupBy("exchange", "event_seq_nb").agg(
+        F.min("event_tm").alias("first_tm"), F.max("event_tm").alias("last_tm")
+    )
+    part = F.floor(F.col("event_seq_nb") / F.lit(SEQUENCE_SLICE)).cast("long")
+    known = previous_values(
+        numbers, ["exchange"], ["event_seq_nb"], ["event_seq_nb", "last_tm"], ["before_nb", "before_tm"], slice_by=part
+    )
+    skipped = F.col("event_seq_nb").cast("decimal(20,0)") - F.col("before_nb").cast("decimal(20,0)") - 1
+    return known.select("*", skipped.cast("decimal(20,0)").alias("missing")).where("missing > 0").select(
+        "exchange", (F.col("before_nb") + 1).alias("first_missing"), (F.col("event_seq_nb") - 1).alias("last_missing"),
+        "missing", "before_tm", F.col("first_tm").alias("after_tm"),
+    )

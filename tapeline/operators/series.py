@@ -168,6 +168,32 @@ def forward_fill(
     )
 
 
+def previous_values(
+    rows: DataFrame,
+    by: Sequence[str],
+    order_cols: Sequence[str],
+    cols: Sequence[str],
+    out_cols: Sequence[str],
+    slice_by: Column | None = None,
+) -> DataFrame:
+    """Add the values that the row just before has in each of ``cols``, as ``out_cols``.
+
+    Rows are ordered by ``order_cols`` within ``by``; the first row of a group
+    gets nulls. ``slice_by`` cuts a group into runs that one task sorts; it must
+    not fall along the order. Without it, the first of ``order_cols`` is a time
+    and is cut as in the other scans.
+    """
+    by, keep = list(by), rows.columns
+    rows = rows.withColumn(_SLICE, slice_by if slice_by is not None else time_slice(F.col(order_cols[0]), DEFAULT_SLICE_MINUTES))
+    values = F.struct(*cols)
+    ends = rows.groupBy(*by, _SLICE).agg(F.max_by(values, F.struct(*order_cols)).alias("_row"))
+    carry = _carry_in(ends, by, ["_row"], "last")
+    order = Window.partitionBy(*by, _SLICE).orderBy(*order_cols)
+    joined = rows.withColumn("_row", F.lag(values).over(order)).join(carry, [*by, _SLICE], "left")
+    before = F.coalesce("_row", "_in__row")
+    return joined.select(*keep, *[before[c].alias(out) for c, out in zip(cols, out_cols)])
+
+
 def moving_avg(trades: DataFrame, by: Sequence[str], minutes: int = 30, out: str = "mov_avg_pr") -> DataFrame:
     """Trades with the mean ``trade_price`` of their ``by`` group over the last ``minutes``."""
     return moving_average(trades, by, "trade_price", out, minutes=minutes)

@@ -13,7 +13,7 @@ from tapeline.operators import history as H
 from tapeline.plans import eod, ingest, market
 from tapeline.plans.history import record_status, status_events
 from tapeline.schema import ENRICHED
-from tapeline.sources.tables import new_location, path_exists, read_stored, write_by_date
+from tapeline.sources.tables import dates_in, new_location, path_exists, read_stored, write_by_date
 
 
 @contextmanager
@@ -62,12 +62,12 @@ def daily_market_run(spark: SparkSession, root: str, work: str | None = None) ->
         ingest.ingest_batches(ingest.ingested_tables(spark, root), landing)
     with tracked(spark, history, "eod_load"):
         landed = ingest.landed_market_events(ingest.read_landing(spark, landing))
-        eod.write_corrected(K.latest_version(landed), store)
+        eod.eod_load(landed, store)
     with tracked(spark, history, "analytical_etl"):
         corrected = eod.read_corrected(spark, store)
         trades, quotes = K.latest_trades(corrected), K.latest_quotes(corrected)
         days = C.sessions(corrected)
-        write_by_date(A.enrich_quotes(trades, quotes, days), out)
+        write_by_date(A.enrich_quotes(trades, quotes, days), out, dates_in(days))
     return read_stored(spark, out, ENRICHED)
 
 

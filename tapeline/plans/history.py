@@ -58,3 +58,7 @@ def job_failure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def jobs_without_success(spark: SparkSession, root: str) -> DataFrame:
     return H.jobs_without_success(status_events(spark, root))
+
+
+def plan_reruns(spark: SparkSession, root: str) -> DataFrame:
+    return H.plan_reruns(status_events(spark, root))

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tapeline.functions.times import digits
 from tapeline.operators import ingest as I
 from tapeline.schema import INGESTED, INGESTED_COLUMNS
-from tapeline.sources.tables import new_location, read_table, scan_partition, write_landing
+from tapeline.sources.tables import cut_lineage, new_location, read_table, scan_partition, temporary_stages, write_landing
 
 LANDING = T.StructType(INGESTED.fields + [T.StructField("batch_id", T.StringType())])
 
@@ -49,14 +49,26 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(LANDING).parquet(landing).select(LANDING.fieldNames())
 
 
-def ingest_batches(events: DataFrame, landing: str, batches: list[str] | None = None) -> None:
-    """Write tagged events to the landing store, replacing only their own batch folders.
+def delivered_batches(events: DataFrame) -> list[str]:
+    """Ids of the delivery batches that tagged events came with; their number follows the deliveries."""
+    return [r[0] for r in events.select("batch_id").distinct().collect()]
 
-    ``batches`` picks the batches to ingest; all that was stored of them goes.
+
+def ingest_batches(
+    events: DataFrame, landing: str, batches: list[str] | None = None, partition: str | None = None
+) -> None:
+    """Write tagged events to the landing store in place of all that is stored of their batches.
+
+    ``batches`` picks the batches to ingest, all that ``events`` has by default.
+    With ``partition`` only rows of that type are written and replaced.
     """
-    if batches is not None:
+    if batches is None:
+        batches = delivered_batches(events)
+    else:
         events = events.where(F.col("batch_id").isin(batches))
-    write_landing(events.select(*INGESTED_COLUMNS, "batch_id"), landing, batches)
+    if partition:
+        events = events.where(F.col("partition") == partition)
+    write_landing(events.select(*INGESTED_COLUMNS, "batch_id"), landing, batches, partition=partition)
 
 
 def ingest_csv_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +89,7 @@ def ingest_feeds(spark: SparkSession, root: str, landing: str | None = None) ->
 def quarantine_bad_lines(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
     """Write the bad lines to the ``B`` landing folders and list them with feed and reason."""
     landing = landing or new_location(spark, "landing")
-    ingest_batches(I.quarantine_bad_records(ingested_tables(spark, root)), landing)
+    ingest_batches(ingested_tables(spark, root), landing, partition="B")
     bad = scan_partition(spark, landing, "B", LANDING)
     return I.bad_lines(bad, F.split(F.col("batch_id"), "-").getItem(0))
 
@@ -90,6 +102,47 @@ def bad_line_summary(spark: SparkSession, root: str) -> DataFrame:
     return I.bad_line_counts(ingested_tables(spark, root))
 
 
+def trace_corrected_events(spark: SparkSession, root: str) -> DataFrame:
+    return I.trace_corrected_events(ingested_tables(spark, root))
+
+
+def feed_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return I.feed_sequence_gaps(cut_lineage(ingested_tables(spark, root), "ingested"))
+
+
+#: The ``load`` folder of rows that were taken out of quarantine; deliveries count from 0.
+REPROCESSED = -1
+
+
+def reprocess_quarantine(spark: SparkSession, landing: str) -> DataFrame:
+    """Parse the quarantined lines of the landing store again, after the parser has learnt more.
+
+    Lines that are now valid become trades and quotes of their own batch and leave
+    quarantine; the feeds are not read, and rows stored before are not rewritten. New
+    rows are stored first. A run stopped before the quarantine is rewritten is made
+    good by the next one, which knows lines by file and number. Returns the store.
+    """
+    line = ["file_path", "line_no"]
+    with temporary_stages(spark):
+        quarantined = scan_partition(spark, landing, "B", LANDING).select(
+            *line, F.col("raw_line").alias("line"), F.col("arrival_tm").alias("file_modified"),
+            F.split("batch_id", "-").getItem(0).alias("feed"),
+        ).dropDuplicates(line)
+        csv, json = (quarantined.where(F.col("feed") == f).drop("feed") for f in ("csv", "json"))
+        again = cut_lineage(ingested(csv, json), "parsed-again").select(*INGESTED_COLUMNS, "batch_id")
+        valid = again.where(F.col("partition") != "B")
+        batches = delivered_batches(valid)
+        if batches:
+            stored = spark.read.schema(T.StructType([*LANDING.fields, T.StructField("load", T.IntegerType())])).parquet(landing).where(
+                (F.col("load") == REPROCESSED) & F.col("batch_id").isin(batches)
+            )
+            freed = stored.select(valid.columns).unionByName(valid).dropDuplicates(line)
+            write_landing(cut_lineage(freed, "freed"), landing, load=REPROCESSED)
+            still_bad = again.where((F.col("partition") == "B") & F.col("batch_id").isin(batches))
+            write_landing(still_bad, landing, batches, partition="B")
+    return read_landing(spark, landing).select(INGESTED_COLUMNS)
+
+
 def landed_market_events(landing: DataFrame) -> DataFrame:
     """Trades and quotes of the landing store in the role of ``market_events``."""
     return landing.where(F.col("partition").isin("T", "Q")).select(

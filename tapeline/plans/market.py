@@ -19,6 +19,7 @@ from tapeline.operators.series import DEFAULT_SLICE_MINUTES
 from tapeline.schema import ENRICHED, ENRICHED_COLUMNS, KEY
 from tapeline.sources.tables import (
     cut_lineage,
+    dates_in,
     new_location,
     path_exists,
     preview,
@@ -169,9 +170,12 @@ def eod_partitions(ev: DataFrame) -> DataFrame:
     return ev.where(F.col("partition").isin("T", "Q"))
 
 
-def enriched(spark: SparkSession, root: str, slice_minutes: int = DEFAULT_SLICE_MINUTES) -> DataFrame:
-    """The flagship plan over corrected trades and quotes, not yet stored."""
-    fixed = corrected(spark, root)
+def enriched(
+    spark: SparkSession, root: str, slice_minutes: int = DEFAULT_SLICE_MINUTES, fixed: DataFrame | None = None
+) -> DataFrame:
+    """The flagship plan over corrected trades and quotes, not yet stored. ``fixed``
+    may pass the corrected events."""
+    fixed = fixed if fixed is not None else corrected(spark, root)
     return A.enrich_quotes(
         K.latest_trades(fixed), K.latest_quotes(fixed), C.sessions(fixed), slice_minutes=slice_minutes
     )
@@ -199,7 +203,9 @@ def enrich_quotes(
     """Flagship job: enrich every quote and store the result partitioned by trade date."""
     out = out or new_location(spark, "enrich_quotes")
     with temporary_stages(spark):
-        write_by_date(enriched(spark, root, slice_minutes), out)
+        fixed = corrected(spark, root)
+        # Dates that have lost all their quotes are emptied, too.
+        write_by_date(enriched(spark, root, slice_minutes, fixed), out, dates_in(fixed) if path_exists(spark, out) else None)
     return read_stored(spark, out, ENRICHED)
 
 

@@ -10,7 +10,7 @@ where the jobs use sliced scans.
 # Latest version of every event with a known symbol and exchange. Prices are
 # wrapped in a struct inside arg_max/arg_min so that a last trade with a null
 # price yields null rather than being skipped.
-_CORRECTED = """
+CORRECTED = """
 ev AS (SELECT * FROM market_events WHERE symbol IS NOT NULL AND exchange IS NOT NULL),
 trades AS (
   SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price, trade_size
@@ -39,11 +39,11 @@ closes AS (
 )
 """
 
-LATEST_TRADE_VERSIONS = "WITH " + _CORRECTED + " SELECT * FROM trades"
+LATEST_TRADE_VERSIONS = "WITH " + CORRECTED + " SELECT * FROM trades"
 
-LATEST_QUOTE_VERSIONS = "WITH " + _CORRECTED + " SELECT * FROM quotes"
+LATEST_QUOTE_VERSIONS = "WITH " + CORRECTED + " SELECT * FROM quotes"
 
-TRADE_MOVING_AVG = "WITH " + _CORRECTED + """
+TRADE_MOVING_AVG = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price,
        CAST(sum(trade_price) OVER w AS DOUBLE) / count(trade_price) OVER w AS mov_avg_pr
 FROM trades
@@ -51,7 +51,7 @@ WINDOW w AS (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm
              RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND CURRENT ROW)
 """
 
-SYMBOL_MOVING_AVG = "WITH " + _CORRECTED + """
+SYMBOL_MOVING_AVG = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price,
        CAST(sum(trade_price) OVER w AS DOUBLE) / count(trade_price) OVER w AS last_pr
 FROM trades
@@ -59,12 +59,12 @@ WINDOW w AS (PARTITION BY trade_dt, symbol ORDER BY event_tm
              RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND CURRENT ROW)
 """
 
-PRIOR_DAY_CLOSE = "WITH " + _CORRECTED + """
+PRIOR_DAY_CLOSE = "WITH " + CORRECTED + """
 SELECT s.next_dt AS trade_dt, c.symbol, c.exchange, c.trade_dt AS close_dt, c.close_price
 FROM closes c JOIN sessions s USING (trade_dt) WHERE s.next_dt IS NOT NULL
 """
 
-ENRICHED_QUOTES = "WITH " + _CORRECTED + """,
+ENRICHED_QUOTES = "WITH " + CORRECTED + """,
 averaged AS (
   SELECT *, CAST(sum(trade_price) OVER w AS DOUBLE) / count(trade_price) OVER w AS mov_avg_pr
   FROM trades
@@ -86,7 +86,7 @@ JOIN sessions d ON d.trade_dt = q.trade_dt
 LEFT JOIN closes c ON c.trade_dt = d.prior_dt AND c.symbol = q.symbol AND c.exchange = q.exchange
 """
 
-ASOF_LAST_TRADE = "WITH " + _CORRECTED + """,
+ASOF_LAST_TRADE = "WITH " + CORRECTED + """,
 instants AS (
   SELECT * FROM trades
   QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb DESC) = 1
@@ -98,7 +98,7 @@ ASOF LEFT JOIN instants t
   ON q.trade_dt = t.trade_dt AND q.symbol = t.symbol AND q.exchange = t.exchange AND q.event_tm >= t.event_tm
 """
 
-TRADE_PREVAILING_QUOTE = "WITH " + _CORRECTED + """,
+TRADE_PREVAILING_QUOTE = "WITH " + CORRECTED + """,
 instants AS (
   SELECT * FROM quotes
   QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange, event_tm ORDER BY event_seq_nb DESC) = 1
@@ -110,7 +110,7 @@ ASOF LEFT JOIN instants q
   ON t.trade_dt = q.trade_dt AND t.symbol = q.symbol AND t.exchange = q.exchange AND t.event_tm >= q.event_tm
 """
 
-QUOTE_PRICE_MOVEMENT = "WITH " + _CORRECTED + """
+QUOTE_PRICE_MOVEMENT = "WITH " + CORRECTED + """
 SELECT q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb, q.bid_price, q.ask_price,
        c.close_price, q.bid_price - c.close_price AS bid_pr_mv, q.ask_price - c.close_price AS ask_pr_mv
 FROM quotes q
@@ -118,14 +118,14 @@ JOIN sessions d ON d.trade_dt = q.trade_dt
 LEFT JOIN closes c ON c.trade_dt = d.prior_dt AND c.symbol = q.symbol AND c.exchange = q.exchange
 """
 
-DAILY_CLOSE_PRICES = "WITH " + _CORRECTED + """
+DAILY_CLOSE_PRICES = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange,
        arg_max(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS close_price,
        max(event_tm) AS close_tm, count(*) AS trades
 FROM trades GROUP BY ALL
 """
 
-DAILY_OHLCV = "WITH " + _CORRECTED + """
+DAILY_OHLCV = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange,
        arg_min(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS open,
        max(trade_price) AS high, min(trade_price) AS low,
@@ -134,27 +134,27 @@ SELECT trade_dt, symbol, exchange,
 FROM trades GROUP BY ALL
 """
 
-DAILY_VWAP = "WITH " + _CORRECTED + """
+DAILY_VWAP = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange, CAST(sum(trade_size) AS BIGINT) AS volume,
        CASE WHEN sum(trade_size) <> 0
             THEN CAST(sum(trade_price * trade_size) AS DOUBLE) / sum(trade_size) END AS vwap
 FROM trades GROUP BY ALL
 """
 
-LAST_QUOTE_OF_DAY = "WITH " + _CORRECTED + """
+LAST_QUOTE_OF_DAY = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, bid_price, bid_size, ask_price, ask_size
 FROM quotes
 QUALIFY row_number() OVER (PARTITION BY trade_dt, symbol, exchange ORDER BY event_tm DESC, event_seq_nb DESC) = 1
 """
 
-CROSSED_QUOTES = "WITH " + _CORRECTED + """
+CROSSED_QUOTES = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, bid_price, ask_price,
        ask_price - bid_price AS spread,
        CASE WHEN bid_price > ask_price THEN 'crossed' ELSE 'locked' END AS state
 FROM quotes WHERE bid_price >= ask_price
 """
 
-QUOTE_SPREAD_STATS = "WITH " + _CORRECTED + """
+QUOTE_SPREAD_STATS = "WITH " + CORRECTED + """
 SELECT trade_dt, symbol, exchange, count(*) AS quotes,
        CAST(sum(ask_price - bid_price) AS DOUBLE) / count(ask_price - bid_price) AS avg_spread,
        min(ask_price - bid_price) AS min_spread, max(ask_price - bid_price) AS max_spread,
@@ -163,7 +163,7 @@ SELECT trade_dt, symbol, exchange, count(*) AS quotes,
 FROM quotes GROUP BY ALL
 """
 
-TOP_SYMBOLS_BY_VOLUME = "WITH " + _CORRECTED + """
+TOP_SYMBOLS_BY_VOLUME = "WITH " + CORRECTED + """
 SELECT trade_dt, CAST(volume_rank AS INTEGER) AS volume_rank, symbol, volume FROM (
   SELECT trade_dt, symbol, CAST(sum(trade_size) AS BIGINT) AS volume,
          row_number() OVER (PARTITION BY trade_dt ORDER BY sum(trade_size) DESC, symbol ASC) AS volume_rank
@@ -171,7 +171,7 @@ SELECT trade_dt, CAST(volume_rank AS INTEGER) AS volume_rank, symbol, volume FRO
 ) WHERE volume_rank <= 10
 """
 
-TRADE_BARS_30MIN = "WITH " + _CORRECTED + """
+TRADE_BARS_30MIN = "WITH " + CORRECTED + """
 SELECT time_bucket(INTERVAL 30 MINUTES, event_tm) AS bar_start, symbol, exchange,
        count(*) AS trades, CAST(sum(trade_size) AS BIGINT) AS volume,
        arg_min(struct_pack(p := trade_price), struct_pack(t := event_tm, s := event_seq_nb)).p AS first_price,
@@ -315,14 +315,14 @@ FROM raw r LEFT JOIN kept k
   ON r.trade_dt = k.trade_dt AND r.symbol IS NOT DISTINCT FROM k.symbol AND r.exchange IS NOT DISTINCT FROM k.exchange
 """
 
-LAST_KNOWN_CLOSE = "WITH " + _CORRECTED + """
+LAST_KNOWN_CLOSE = "WITH " + CORRECTED + """
 SELECT s.trade_dt, c.symbol, c.exchange, c.trade_dt AS close_dt, c.close_price,
        CAST((SELECT count(*) FROM sessions g WHERE g.trade_dt > c.trade_dt AND g.trade_dt < s.trade_dt) AS INTEGER) AS gap_sessions
 FROM sessions s JOIN closes c ON c.trade_dt < s.trade_dt
 QUALIFY row_number() OVER (PARTITION BY s.trade_dt, c.symbol, c.exchange ORDER BY c.trade_dt DESC) = 1
 """
 
-PRIOR_DAY_CLOSE_TRAILING_AVG = "WITH " + _CORRECTED + """,
+PRIOR_DAY_CLOSE_TRAILING_AVG = "WITH " + CORRECTED + """,
 averaged AS (
   SELECT *, CAST(sum(trade_price) OVER w AS DOUBLE) / count(trade_price) OVER w AS last_pr
   FROM trades
@@ -337,7 +337,7 @@ SELECT s.next_dt AS trade_dt, t.symbol, t.exchange, t.trade_dt AS close_dt, t.cl
 FROM trail t JOIN sessions s USING (trade_dt) WHERE s.next_dt IS NOT NULL
 """
 
-QUOTE_TRADE_TIMELINE = "WITH " + _CORRECTED + """,
+QUOTE_TRADE_TIMELINE = "WITH " + CORRECTED + """,
 averaged AS (
   SELECT *, CAST(sum(trade_price) OVER w AS DOUBLE) / count(trade_price) OVER w AS mov_avg_pr
   FROM trades
@@ -362,7 +362,7 @@ FROM (
 )
 """
 
-BEST_BID_OFFER = "WITH " + _CORRECTED + """,
+BEST_BID_OFFER = "WITH " + CORRECTED + """,
 venues AS (SELECT DISTINCT trade_dt, symbol, exchange AS venue FROM quotes),
 probes AS (
   SELECT q.trade_dt, q.symbol, q.exchange, q.event_tm, q.event_seq_nb, v.venue
@@ -407,7 +407,7 @@ SELECT trade_dt, symbol, exchange, event_tm, event_seq_nb, trade_price FROM mark
 WHERE partition = 'T' AND trade_dt = (SELECT max(trade_dt) FROM market_events)
 """
 
-INTRADAY_VOLUME_PROFILE = "WITH " + _CORRECTED + """,
+INTRADAY_VOLUME_PROFILE = "WITH " + CORRECTED + """,
 bars AS (
   SELECT trade_dt, symbol, exchange, strftime(time_bucket(INTERVAL 30 MINUTES, event_tm), '%H:%M') AS bar_time,
          sum(trade_size) AS v

@@ -87,6 +87,24 @@ ENRICHED = T.StructType(
 )
 ENRICHED_COLUMNS = ENRICHED.fieldNames()
 
+# Every version of each event with the period in which it was current.
+VERSIONS = T.StructType(
+    [T.StructField("rec_type", T.StringType())]
+    + [T.StructField(n, dict(EVENT_FIELDS)[n]) for n in KEY]
+    + [T.StructField("version_nb", T.IntegerType())]
+    + [T.StructField(n, dict(EVENT_FIELDS)[n]) for n in VALUES]
+    + [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())]
+)
+
+# The consolidated report per date and symbol.
+SYMBOL_REPORT = T.StructType(
+    [T.StructField("trade_dt", T.DateType()), T.StructField("symbol", T.StringType())]
+    + [T.StructField(n, PRICE) for n in ("open", "high", "low", "close")]
+    + [T.StructField("volume", T.LongType()), T.StructField("vwap", T.DoubleType())]
+    + [T.StructField(n, T.LongType()) for n in ("trades", "quotes")]
+    + [T.StructField("prior_close", PRICE), T.StructField("change", PRICE_DIFF)]
+)
+
 # Run history rows appended by each job run.
 RUN_HISTORY = T.StructType(
     [

@@ -83,16 +83,25 @@ def write_by_date(df: DataFrame, path: str, days: list | None = None) -> None:
     replace_partitions(df, path, ["trade_dt"], [f"trade_dt={day}" for day in days or []])
 
 
-def write_landing(events: DataFrame, path: str, batches: list[str] | None = None, load: int = 0) -> None:
+def dates_in(df: DataFrame) -> list:
+    """The distinct trade dates of a table, in order: a list bounded by the calendar."""
+    return [r[0] for r in df.select("trade_dt").distinct().orderBy("trade_dt").collect()]
+
+
+def write_landing(
+    events: DataFrame, path: str, batches: list[str] | None = None, load: int = 0, partition: str | None = None
+) -> None:
     """Write ingested events as ``batch_id=/partition=/trade_dt=/load=`` folders.
 
     ``batches`` lists delivery batches that are ingested anew: whatever is
-    stored of them is replaced, by a batch or a streaming writer. ``load`` tells
+    stored of them, or of their one ``partition``, is replaced, by a batch or a
+    streaming writer. ``load`` tells
     the parts of a delivery batch apart that a stream brings one after another;
     a repeated part replaces itself.
     """
     by = ["batch_id", "partition", "trade_dt", "load"]
-    replace_partitions(events.withColumn("load", F.lit(load)), path, by, [f"batch_id={b}" for b in batches or []])
+    scope = [f"batch_id={b}" + (f"/partition={partition}" if partition else "") for b in batches or []]
+    replace_partitions(events.withColumn("load", F.lit(load)), path, by, scope)
 
 
 def write_partitioned(events: DataFrame, path: str, batch_id: str) -> None:

@@ -150,7 +150,8 @@ def latest_job_status(spark: SparkSession, source: str, out: str, checkpoint: st
     event logged after a later-timed one is still ordered by time, then seq.
     Each micro-batch rewrites the complete result table.
     """
-    events = spark.readStream.schema(STATUS_EVENTS).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(STATUS_EVENTS).option("maxFilesPerTrigger", 1).option("maxFileAge", ANY_AGE)
+    events = stream.parquet(source)
     latest = H.latest_job_status(H.history_rows(events))
 
     def on_batch(batch: DataFrame, _: int) -> None:

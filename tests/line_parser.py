@@ -77,7 +77,7 @@ def _bad(line, reason):
 
 def _check(line, rec_type, trade_dt, symbol, event_tm, seq, exchange, price, size, ask, ask_size):
     needed = [trade_dt, event_tm, seq, price, size] + ([ask, ask_size] if rec_type == "Q" else [])
-    texts_ok = isinstance(symbol, str) and symbol != "" and isinstance(exchange, str) and exchange != ""
+    texts_ok = isinstance(symbol, str) and isinstance(exchange, str)
     if any(v is None for v in needed) or not texts_ok:
         return _bad(line, "bad_field")
     return _row(rec_type, trade_dt, symbol, event_tm, seq, exchange, price, size, ask, ask_size)

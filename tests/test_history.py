@@ -16,6 +16,7 @@ CASES = {
     "job_failure_summary": (H.job_failure_summary, S.JOB_FAILURE_SUMMARY),
     "jobs_without_success": (H.jobs_without_success, S.JOBS_WITHOUT_SUCCESS),
     "job_status_lookup": (H.job_status_lookup, S.JOB_STATUS_LOOKUP),
+    "plan_reruns": (H.plan_reruns, S.PLAN_RERUNS),
 }
 
 
