@@ -59,14 +59,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return up, down
 
 
-def hashed_words(texts: list[bytes], between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word, ASCII letters in lower case; ``between`` marks the bytes between words.
+def hashed_words(texts: list[bytes], between: np.ndarray = SPACE, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word, with ``lower`` ASCII letters in lower case; ``between`` marks the bytes between words.
 
     Returns the 64-bit hashes of all words in order, and for each text the
     index of its first word (one more entry closes the last text). A word's
     hash is a polynomial in its bytes, taken from running sums over the chunk.
     """
-    joined = np.frombuffer(b"\n".join([*texts, b""]).lower(), np.uint8)
+    joined = b"\n".join([*texts, b""])
+    joined = np.frombuffer(joined.lower() if lower else joined, np.uint8)
     sizes = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     at = np.concatenate([[0], np.cumsum(sizes)])
     if not len(joined):
