@@ -41,6 +41,13 @@ def _widths(ids: np.ndarray) -> np.ndarray:
     return np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
 
 
+def _places(kind: np.ndarray) -> np.ndarray:
+    """For each id of words with these selectors, how many bits are right of it in its word."""
+    count = COUNTS[kind]
+    first = np.cumsum(count) - count
+    return ((np.arange(count.sum()) - np.repeat(first, count)) * np.repeat(WIDTHS[kind], count)).astype(np.uint64)
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, the number of the first word of each block, and escapes (place and id) of unsigned ids."""
     ids, n = ids.astype(np.uint64), len(ids)
@@ -50,16 +57,18 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     room = np.tile(np.arange(BLOCK, 0, -1, dtype=np.uint8), -(-n // BLOCK))[:n]
     room[n - n % BLOCK :] -= np.uint8(-n % BLOCK)
     # The highest count whose ids all fit; if none has a count, none has a higher one.
-    choice, widest, seen = np.full(n, len(COUNTS) - 1, np.uint8), _widths(ids), 1
-    for selector in range(len(COUNTS) - 2, -1, -1):
+    last = len(COUNTS) - 1
+    choice, widest, seen = np.full(n, last, np.uint8), _widths(ids), 1
+    for selector in range(last - 1, -1, -1):
         more, seen = COUNTS[selector] - seen, COUNTS[selector]
         if len(widest) <= more:
             break
         widest = np.maximum(widest[:-more], widest[more:])
-        fits = (widest <= WIDTHS[selector]) & (room[: len(widest)] >= seen)
+        fits = (widest <= np.uint8(WIDTHS[selector])) & (room[: len(widest)] >= np.uint8(seen))
         if not fits.any():
             break
-        choice[: len(fits)][fits] = selector
+        fewer = np.uint8(last) - fits * np.uint8(last - selector)
+        choice[: len(fits)] = np.minimum(choice[: len(fits)], fewer)
     # All blocks step from word to word at once.
     starts, here = np.zeros(n, bool), np.arange(0, n, BLOCK)
     ends = np.minimum(here + BLOCK, n)
@@ -71,12 +80,8 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = np.flatnonzero(starts)
     kind = choice[first]
     words = kind.astype(np.uint64) << np.uint64(PAYLOAD)
-    for selector in np.flatnonzero(np.bincount(kind, minlength=1)):
-        of = np.flatnonzero(kind == selector)
-        at, packed = first[of], words[of]
-        for i in range(COUNTS[selector] if WIDTHS[selector] else 0):
-            packed |= ids[at + i] << np.uint64(WIDTHS[selector] * i)
-        words[of] = packed
+    if n:
+        words |= np.bitwise_or.reduceat(ids << _places(kind), first)
     return words, np.searchsorted(first, np.arange(0, n, BLOCK)).astype(np.uint32), escapes
 
 
@@ -86,13 +91,8 @@ def unpack(words: np.ndarray, blocks: np.ndarray, escapes: np.ndarray, start: in
     last = -(-end // BLOCK)
     words = words[blocks[block] : blocks[last] if last < len(blocks) else len(words)] if start < end else words[:0]
     kind = (words >> np.uint64(PAYLOAD)).astype(np.intp)
-    edges = np.concatenate([[0], np.cumsum(COUNTS[kind])])
-    ids = np.zeros(edges[-1], np.uint64)
-    for selector in np.flatnonzero(np.bincount(kind, minlength=1)):
-        of, width = np.flatnonzero(kind == selector), int(WIDTHS[selector])
-        at, packed = edges[of], words[of]
-        for i in range(COUNTS[selector] if width else 0):
-            ids[at + i] = packed >> np.uint64(width * i) & np.uint64((1 << width) - 1)
+    masks = (np.uint64(1) << WIDTHS.astype(np.uint64)) - np.uint64(1)
+    ids = np.repeat(words, COUNTS[kind]) >> _places(kind) & np.repeat(masks[kind], COUNTS[kind])
     first = block * BLOCK
     a, b = np.searchsorted(escapes[:, 0], [first, first + len(ids)])
     ids[escapes[a:b, 0].astype(np.int64) - first] = escapes[a:b, 1]

@@ -18,7 +18,13 @@ import numpy as np
 #: White space as Unicode defines it; control characters 28 to 31 are not part of it.
 _WS = "\t-\r \x85\xa0  -     　"
 #: A piece: a word with the space before it, or a run of white space without its last character.
-_PIECE = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+_PIECE = re.compile(f" ?[^{_WS}]++|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
+#: A word of Latin letters and the punctuation behind it, which byte-level tokenizers take apart.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_ENDED = re.compile(f"( ?[{_LETTERS}]+)([!-/:-@\\[-`{{-~]+)")
+_SPACED = re.compile(f" [{_LETTERS}]+")
+#: Words with a space before them that are encoded as one text.
+_JOINED = 64
 
 
 def tokenizer_path(name: str) -> str:
@@ -62,9 +68,30 @@ class TokenIds:
             and not split.get("add_prefix_space")
             and not parts.get("normalizer")
         )
+        #: By id: whether a token starts with a space, which the vocabulary writes as a letter of its own.
+        self.opens = np.zeros(model.get_vocab_size(), bool)
+        self.opens[[i for token, i in model.get_vocab().items() if token.startswith("\u0120")]] = True
         added = [re.escape(t["content"]) for t in parts.get("added_tokens") or []]
         self.specials = re.compile("|".join(added)) if added else None
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The id bytes of words that each start with a space and have no other."""
+        out = []
+        for ids in self._encode(["".join(words[i : i + _JOINED]) for i in range(0, len(words), _JOINED)]):
+            edges = (4 * np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")])).tolist()
+            out += [ids[a:b] for a, b in zip(edges, [*edges[1:], len(ids)])]
+        return out
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of new pieces and of their parts: a word is encoded once, whatever stands behind it."""
+        cut = {p: found.groups() for p in pieces if (found := _ENDED.fullmatch(p))}
+        parts = {x for both in cut.values() for x in both if x not in self.pieces}.union(p for p in pieces if p not in cut)
+        words = [p for p in parts if _SPACED.fullmatch(p)]
+        others = list(parts.difference(words))
+        known = dict(zip(words, self._encode_words(words))) | dict(zip(others, self._encode(others)))
+        of = lambda part: known.get(part) or self.pieces[part]
+        return known | {p: of(word) + of(end) for p, (word, end) in cut.items()}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The id bytes of each text, four bytes a token."""
         if not self.by_piece:
@@ -73,7 +100,7 @@ class TokenIds:
         cut = [[] if i in whole else _PIECE.findall(t) for i, t in enumerate(texts)]
         known = self.pieces
         new = list({p for p in chain.from_iterable(cut) if p not in known})
-        fresh = dict(zip(new, self._encode(new)))
+        fresh = self._encode_pieces(new)
         if len(known) + len(fresh) <= self.kept:
             known.update(fresh)
             fresh = {}
