@@ -186,13 +186,13 @@ def find_items(texts: list[bytes], index: ItemIndex, similarity: float) -> list[
     return [(text, item, alike) for (text, item), alike in best.items()]
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> DataFrame:
+def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.8, shortest: int = 1) -> DataFrame:
     """``doc_id, item_id, similarity`` for every item of ``items`` (``item_id,
     text``) that a text of ``docs`` (``doc_id, text``) holds.
 
     Similarity is 1 less the share of the item's words that must be edited;
     case and punctuation don't count. An item of one common word is found in every
-    text with that word; null items and those without words are never found. Where
+    text with that word, unless ``shortest`` leaves out items of so few words; null items and those without words are never found. Where
     a script has no spaces, characters stand for words. Items are looked for in blocks of a
     bounded size, with one pass over the documents for each. Repeated rows are
     reported as often as they occur.
@@ -205,7 +205,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, similarity: float = 0.
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        part = _search(docs, [tuple(r) for r in rows], similarity, schema)
+        sizes = np.diff(hashed_words([_prepared(r.text) for r in rows], PUNCTUATION)[1])
+        part = _search(docs, [tuple(r) for r, n in zip(rows, sizes) if n >= shortest], similarity, schema)
         found = part if found is None else found.unionAll(part)
     return found
 

@@ -35,7 +35,7 @@ COMMON = 0.5
 #: Texts in a block, and about how many bytes of them.
 BLOCK_TEXTS, BLOCK_BYTES = 1024, 1 << 20
 #: Runs of words that are compared at a time.
-COLUMNS = 4096
+COLUMNS = 1024
 _ROUND = np.uint64((1 << 42) - 1)
 
 
@@ -156,7 +156,7 @@ def similarities(ones: list[bytes], others: list[bytes] | None, weights: np.ndar
 def agreement(ones: list[bytes], others: list[bytes] | None) -> np.ndarray:
     """Share of samples in which each of ``ones`` agrees with each of ``others``, or with each other."""
     a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, BANDS * ROWS) for x in (ones, others or ones))
-    if len(a) * len(b) < COLUMNS:
+    if len(a) * len(b) < 4096:
         return (a[:, None] == b).mean(axis=2)
     same = np.zeros((len(a), len(b)), np.uint8)
     for i in range(BANDS * ROWS):
@@ -223,7 +223,8 @@ def links_within(members: DataFrame, compare, least: float) -> DataFrame:
     def link(batches):
         for batch in batches:
             a, b, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for ids, ones, other_ids, others in zip(*(batch[c].to_pylist() for c in ("ids", "ones", "other_ids", "others"))):
+            for row in range(len(batch)):  # blocks are large: only one pair is unpacked at a time
+                ids, ones, other_ids, others = (batch[c][row].as_py() for c in ("ids", "ones", "other_ids", "others"))
                 if others is None and len(ones) == 1:
                     continue
                 alike = compare(ones, others) >= least - 1e-9

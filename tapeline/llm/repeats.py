@@ -28,6 +28,8 @@ from tapeline.sources.tables import cut_lineage
 #: Bytes of a repeat and of an anchor, and the bytes kept on either side of one.
 LENGTH, ANCHOR = 50, 24
 SIDE = LENGTH - ANCHOR
+#: Bytes of text that settle common anchors by themselves.
+SETTLED_BYTES = 4 << 20
 _HOLES = np.iinfo(np.int64).max
 
 
@@ -108,7 +110,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             texts = encoded(batch["text"])
             keys = batch["_text_key"].to_numpy()
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, SETTLED_BYTES):
                 joined = np.frombuffer(b"\0".join(texts[a:b]), np.uint8)
                 start = np.cumsum([0, *(len(t) + 1 for t in texts[a : b - 1])])
                 at, code = find_anchors(joined)

@@ -11,7 +11,6 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 
@@ -96,22 +95,23 @@ class TokenIds:
         """The id bytes of each text, four bytes a token."""
         if not self.by_piece:
             return self._encode(texts)
-        whole = {i for i, t in enumerate(texts) if self.specials and self.specials.search(t)}
-        cut = [[] if i in whole else _PIECE.findall(t) for i, t in enumerate(texts)]
-        known = self.pieces
-        new = list({p for p in chain.from_iterable(cut) if p not in known})
-        fresh = self._encode_pieces(new)
-        if len(known) + len(fresh) <= self.kept:
-            known.update(fresh)
-            fresh = {}
-        if fresh:
-            out = [b"".join([known.get(p) or fresh[p] for p in pieces]) for pieces in cut]
-        else:
-            out = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
-        if whole:
-            order = sorted(whole)
-            for i, ids in zip(order, self._encode([texts[i] for i in order])):
-                out[i] = ids
+        out, unfinished, new = [b""] * len(texts), [], set()
+        for i, text in enumerate(texts):
+            if self.specials and self.specials.search(text):
+                out[i] = self._encode([text])[0]
+                continue
+            pieces = _PIECE.findall(text)
+            ids = list(map(self.pieces.get, pieces))
+            if None in ids:
+                unfinished.append((i, pieces, ids))
+                new.update([p for p, known in zip(pieces, ids) if known is None])
+            else:
+                out[i] = b"".join(ids)
+        fresh = self._encode_pieces(list(new))
+        for i, pieces, ids in unfinished:
+            out[i] = b"".join([fresh[p] if known is None else known for p, known in zip(pieces, ids)])
+        if len(self.pieces) + len(fresh) <= self.kept:
+            self.pieces.update(fresh)
         return out
 
 

@@ -247,3 +247,10 @@ def test_transcripts_read_back_what_was_said(spark):
     assert digests[1].turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in said).encode()).hexdigest()
     assert digests[1].loss_sha256 == hashlib.sha256(said[1][1].encode()).hexdigest()
     assert digests[None].n_turns == 1 and chat.transcript_digests(rendered.limit(0)).count() == 0
+
+
+def test_short_items_can_be_left_out(spark):
+    docs = spark.createDataFrame([(1, "Yes, that is so."), (2, "the answer is: one two three four five!")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes"), (2, "One two three four five")], "item_id long, text string")
+    found = lambda **limit: {(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, items, **limit).collect()}
+    assert found() == {(1, 1), (2, 2)} and found(shortest=5) == {(2, 2)}
