@@ -16,6 +16,8 @@ from tapeline.llm.text import documents
 from tapeline.llm.tokens import tokenizer_path
 from tapeline.sources.tables import cut_lineage
 
+LEAK_WORDS = 5
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose language can be told, ``lang`` filled in where it is missing.
@@ -42,9 +44,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no item of the benchmark table."""
+    """Documents that hold no item of the benchmark table.
+
+    Items under ``LEAK_WORDS`` words, such as "yes", stand in ordinary texts and are no leak.
+    """
     items = spark.read.parquet(f"{tables.rstrip('/')}/benchmark.parquet")
-    leaks = decontamination.find_contamination(docs, items).select("doc_id").distinct()
+    leaks = decontamination.find_contamination(docs, items, shortest=LEAK_WORDS).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
