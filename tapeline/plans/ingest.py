@@ -103,7 +103,7 @@ def bad_line_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trace_corrected_events(spark: SparkSession, root: str) -> DataFrame:
-    return I.trace_corrected_events(ingested_tables(spark, root))
+    return I.trace_corrected_events(cut_lineage(ingested_tables(spark, root), "ingested"))
 
 
 def feed_sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
