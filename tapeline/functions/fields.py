@@ -40,7 +40,9 @@ def parse_json_object(line: Column, keys: list[str]) -> Column:
     behind it is noticed. The parser refuses objects that name a key twice: those
     are read once more, for ``keys`` alone, and the last value of a key counts.
     """
-    cleaned = F.regexp_replace(line, _NON_NUMERIC_TOKEN, '"$1"')
+    # Few lines hold such a token; the pattern is slow on the others.
+    suspect = line.contains("NaN") | line.contains("Infinity")
+    cleaned = F.when(suspect, F.regexp_replace(line, _NON_NUMERIC_TOKEN, '"$1"')).otherwise(line)
     one_object = line.rlike("^" + _JSON_SPACE + r"\{[\s\S]*\}" + _JSON_SPACE + "$")
     pair = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(",0]")))
     alone = F.try_variant_get(pair, "$[1]", "string") == "0"
