@@ -25,21 +25,20 @@ WORDS, AVOIDED = 1 << 20, 1 / 8
 
 
 def with_words(docs: DataFrame) -> DataFrame:
-    """Add ``words`` (white-space delimited) and ``hashes`` (64-bit, one a word)."""
+    """Add ``words`` (white-space delimited), ``hashes`` (64-bit, one a word) and ``pairs`` (one for each two neighbours)."""
     trimmed = F.btrim(F.coalesce("text", F.lit("")), F.lit(SPACES))
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
-    return docs.withColumn("words", words).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    rest = F.greatest(F.size("hashes") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("hashes", 1, rest), F.slice("hashes", 2, rest), lambda a, b: F.xxhash64(a, b))
+    return (
+        docs.withColumn("words", words).withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+        .withColumn("pairs", pairs)
+    )
 
 
-def buckets(hashes: str, size: int) -> Column:
-    """The buckets of all words and all pairs of neighbouring words."""
-    words = F.transform(hashes, lambda h: F.pmod(h, F.lit(size)).cast("int"))
-    pairs = F.zip_with(
-        F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
-        F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
-        lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(size)).cast("int"),
-    )
-    return F.concat(words, pairs)
+def buckets(size: int) -> Column:
+    """The buckets of all ``hashes`` and ``pairs``."""
+    return F.transform(F.concat("hashes", "pairs"), lambda h: F.pmod(h, F.lit(size)).cast("int"))
 
 
 def word_bucket(h: Column, size: int) -> Column:
@@ -63,7 +62,7 @@ def score_weights(docs: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     held = F.array_distinct(F.transform("hashes", lambda h: word_bucket(h, size)))
     count = lambda rows, name: (
         with_words(rows.select("text"))
-        .select(F.explode(F.concat(buckets("hashes", size), held, F.array(F.lit(last)))).alias("bucket"))
+        .select(F.explode(F.concat(buckets(size), held, F.array(F.lit(last)))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias(name))
     )
     counts = count(docs, "n_all").join(count(wanted, "n_trusted"), "bucket", "left")
@@ -93,9 +92,10 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     words that their starts cover are counted along the text.
     """
     at = lambda name, i: F.get(F.col(name), i)
+    # Five words are two pairs and a word.
     windows = F.transform(
-        F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))),
-        lambda h, i: F.xxhash64(h, *(at("hashes", i + k) for k in range(1, WINDOW))),
+        F.slice("pairs", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0))),
+        lambda pair, i: F.xxhash64(pair, at("pairs", i + 2), at("hashes", i + 4)),
     )
     ordered = F.when(
         F.size(F.array_distinct("windows")) < F.size("windows"),
@@ -129,12 +129,11 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
     """
     weights = score_weights(docs, trusted, size)
     text = F.coalesce("text", F.lit(""))
-    without = lambda chars: F.length(text) - F.length(F.translate(text, chars, ""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     counted = (
         with_repeats(with_words(docs.select("doc_id", "text")))
         .withColumn("lines", lines)
-        .withColumn("buckets", buckets("hashes", size))
+        .withColumn("buckets", buckets(size))
         # Each column is read once, so that the optimizer puts the array in its place and no row carries it.
         .withColumn("weights", weights.scalar())
         .withColumn("marks", weights.scalar())
@@ -143,17 +142,18 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
     avoided = F.exists("hashes", lambda h: F.get(F.col("marks"), word_bucket(h, size)) < 0)
     n_words = F.size("words").cast("long")
     failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
-    return (
-        counted.select(
-            "doc_id", n_words.alias("n_words"),
-            (F.length(text) - without(SPACES)).cast("long").alias("word_chars"),
-            without(SYMBOLS).cast("long").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            "n_repeat_words", failed.alias("base_failed"),
-            F.when(F.size("buckets") > 0, total / F.size("buckets")).alias("score"), avoided.alias("avoided"),
-        )
-        .withColumn("kept", ~F.col("base_failed") & ~F.col("avoided") & F.coalesce(F.col("score") >= threshold, F.lit(False)))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+    found = F.struct(
+        "doc_id", n_words.alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "n_repeat_words", failed.alias("base_failed"),
+        F.when(F.size("buckets") > 0, total / F.size("buckets")).alias("score"), avoided.alias("avoided"),
+    )
+    kept = ~F.col("base_failed") & ~F.col("avoided") & F.coalesce(F.col("score") >= threshold, F.lit(False))
+    # A reader's filter is not pushed below a generator; elsewhere it would compute all of this again for each use.
+    return counted.select(F.inline(F.array(found))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "score"
     )
 
 
