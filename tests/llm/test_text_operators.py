@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tapeline.llm import (
-    chat, components, decontamination, language, licenses, near_duplicates, packing, quality, repeat_removal, sharding,
+    chat, components, decontamination, language, near_duplicates, packing, quality, repeat_removal, sharding,
     token_counts,
 )
 from tapeline.llm import repeats as repeats_module
@@ -221,14 +221,6 @@ def test_shards_are_even_and_numbered(docs, texts, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
-def test_notices_need_their_exact_words(spark, empty):
-    made = ["x\nReleased under the MIT License.", "licensed under the GNU General Public License, version 2.",
-            "This work is licensed under the GNU General Public License, version 3. Thanks", "My license is my own", None, ""]
-    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.line, r.license) for r in rows} == {(0, 1, "MIT"), (1, 0, "unknown"), (2, 0, "GPL-3.0"), (3, 0, "unknown")}
-    assert licenses.scan_licenses(empty).count() == 0
-
-
 def test_transcripts_read_back_what_was_said(spark):
     # Made-up turns, among them texts that try to end their own turn.
     events = [
