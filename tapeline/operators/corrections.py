@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.operators.closes import last_trade_order
+from tapeline.operators.selection import filter_quotes, project_quotes
 from tapeline.schema import CORRECTED_COLUMNS, KEY, QUOTE_VALUES, SERIES, TRADE_VALUES, VALUES, VERSIONS
 
 EVENT = ["rec_type"] + KEY
@@ -127,7 +128,7 @@ def latest_trades(corrected: DataFrame) -> DataFrame:
 
 def latest_quotes(corrected: DataFrame) -> DataFrame:
     """Corrected quotes: key, bid and ask."""
-    return corrected.where(F.col("rec_type") == "Q").select(*KEY, *QUOTE_VALUES)
+    return project_quotes(filter_quotes(corrected))
 
 
 def collect_price_versions(trades: DataFrame) -> DataFrame:

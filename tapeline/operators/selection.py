@@ -26,15 +26,15 @@ def filter_trade_date(df: DataFrame, day) -> DataFrame:
 def filter_prior_day(df: DataFrame, day, calendar: DataFrame) -> DataFrame:
     """Rows of the session before ``day``: the latest ``calendar`` date below it.
 
-    ``calendar`` has one row per session date (a calendar-sized table), so the
-    prior date is found by a small aggregate and joined as a broadcast.
+    ``calendar`` has one row per session date. The prior date is looked up
+    first, so that it filters the scan like any other date.
     """
-    prior = calendar.where(F.col("trade_dt") < F.lit(day)).agg(F.max("trade_dt").alias("trade_dt"))
-    return df.join(F.broadcast(prior), "trade_dt", "left_semi")
+    prior = calendar.where(F.col("trade_dt") < F.lit(day)).agg(F.max("trade_dt")).first()[0]
+    return filter_trade_date(df, prior)
 
 
 def filter_quotes(timeline: DataFrame) -> DataFrame:
-    """Quote rows of a trade/quote timeline, once trade values have been carried onto them."""
+    """Quote rows of corrected events, or of a timeline once trade values have been carried onto them."""
     return timeline.where(F.col("rec_type") == "Q")
 
 
