@@ -36,9 +36,9 @@ def with_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def buckets(size: int) -> Column:
-    """The buckets of all ``hashes`` and ``pairs``."""
-    return F.transform(F.concat("hashes", "pairs"), lambda h: F.pmod(h, F.lit(size)).cast("int"))
+def bucket(h: Column, size: int) -> Column:
+    """The bucket of a word or a pair."""
+    return F.pmod(h, F.lit(size)).cast("int")
 
 
 def word_bucket(h: Column, size: int) -> Column:
@@ -59,10 +59,11 @@ def score_weights(docs: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     wanted = docs.select("doc_id", "text").where(likely_in(listed, "doc_id")).join(listed, "doc_id", "left_semi")
     # A document counts once for each of its words, and once in a last bucket for itself.
     last = size + WORDS
+    scored = F.transform(F.concat("hashes", "pairs"), lambda h: bucket(h, size))
     held = F.array_distinct(F.transform("hashes", lambda h: word_bucket(h, size)))
     count = lambda rows, name: (
         with_words(rows.select("text"))
-        .select(F.explode(F.concat(buckets(size), held, F.array(F.lit(last)))).alias("bucket"))
+        .select(F.explode(F.concat(scored, held, F.array(F.lit(last)))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias(name))
     )
     counts = count(docs, "n_all").join(count(wanted, "n_trusted"), "bucket", "left")
@@ -133,12 +134,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
     counted = (
         with_repeats(with_words(docs.select("doc_id", "text")))
         .withColumn("lines", lines)
-        .withColumn("buckets", buckets(size))
         # Each column is read once, so that the optimizer puts the array in its place and no row carries it.
         .withColumn("weights", weights.scalar())
         .withColumn("marks", weights.scalar())
     )
-    total = F.aggregate("buckets", F.lit(0.0), lambda s, b: s + F.get(F.col("weights"), b))
+    total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), lambda s, h: s + F.get(F.col("weights"), bucket(h, size)))
+    n_scored = F.size("hashes") + F.size("pairs")
     avoided = F.exists("hashes", lambda h: F.get(F.col("marks"), word_bucket(h, size)) < 0)
     n_words = F.size("words").cast("long")
     failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
@@ -148,7 +149,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
         (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", failed.alias("base_failed"),
-        F.when(F.size("buckets") > 0, total / F.size("buckets")).alias("score"), avoided.alias("avoided"),
+        F.when(n_scored > 0, total / n_scored).alias("score"), avoided.alias("avoided"),
     )
     kept = ~F.col("base_failed") & ~F.col("avoided") & F.coalesce(F.col("score") >= threshold, F.lit(False))
     # A reader's filter is not pushed below a generator; elsewhere it would compute all of this again for each use.
