@@ -9,7 +9,7 @@ and the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.fields import (
@@ -36,9 +36,13 @@ def _common_event(parsed: DataFrame, reason: Column) -> DataFrame:
     """Project parsed pieces to the landing schema; bad rows keep only the line.
 
     ``parsed`` carries one column per parsed piece, each computed once in an
-    earlier projection, so the many references below stay cheap.
+    earlier projection, so the many references below stay cheap. The pieces pass
+    through a generator: a reader's filter on them is not pushed below it, where it
+    would parse the line again for every reference. Filters on the line's own
+    columns, such as its delivery time, still apply before parsing.
     """
-    staged = parsed.withColumn("reject_reason", reason)
+    pieces = F.struct(*[c for c in parsed.columns if c not in _LINE])
+    staged = parsed.select(*_LINE, F.inline(F.array(pieces))).withColumn("reject_reason", reason)
     good = F.col("reject_reason").isNull()
     is_t = good & (F.col("rec_type") == "T")
     is_q = good & (F.col("rec_type") == "Q")
@@ -177,7 +181,10 @@ def ingest_reconciliation(events: DataFrame) -> DataFrame:
 
 
 def bad_line_counts(events: DataFrame) -> DataFrame:
-    """Bad lines per feed, delivery date and reason, with files and share of all lines."""
+    """Bad lines per feed, delivery date and reason, with files and share of all lines.
+
+    Lines are read once: all later steps work on their counts per file and reason.
+    """
     tagged = events.select(
         F.col("feed"),
         F.to_date("arrival_tm").alias("delivery_dt"),
@@ -185,13 +192,13 @@ def bad_line_counts(events: DataFrame) -> DataFrame:
         F.col("file_path"),
         (F.col("partition") == "B").alias("is_bad"),
     )
-    totals = tagged.groupBy("feed", "delivery_dt").agg(F.count(F.lit(1)).alias("all_lines"))
-    bad = (
-        tagged.where("is_bad")
-        .groupBy("feed", "delivery_dt", "reject_reason")
-        .agg(F.count(F.lit(1)).alias("bad_lines"), F.count_distinct("file_path").alias("files"))
+    reason = ["feed", "delivery_dt", "is_bad", "reject_reason"]
+    counts = (
+        tagged.groupBy(*reason, "file_path").agg(F.count(F.lit(1)).alias("lines"))
+        .groupBy(*reason).agg(F.sum("lines").alias("bad_lines"), F.count("file_path").alias("files"))
     )
-    return bad.join(totals, ["feed", "delivery_dt"]).select(
+    delivered = Window.partitionBy("feed", "delivery_dt")
+    return counts.withColumn("all_lines", F.sum("bad_lines").over(delivered)).where("is_bad").select(
         "feed", "delivery_dt", "reject_reason", "bad_lines", "files",
         (F.col("bad_lines") / F.col("all_lines")).cast("double").alias("share"),
     )

@@ -146,3 +146,10 @@ def test_bad_line_summary_shares(spark, data_root):
     parsed = P.ingested_tables(spark, root).toPandas()
     assert summary["bad_lines"].sum() == (parsed["partition"] == "B").sum()
     assert ((summary["share"] > 0) & (summary["share"] <= 1)).all()
+
+
+@pytest.mark.parametrize("ingest", [I.ingest_csv, I.ingest_json])
+def test_filter_on_parsed_columns_does_not_parse_again(spark, ingest):
+    events = ingest(_lines(spark, [CSV_GOLDEN[0][0]]))
+    size = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString())
+    assert size(I.quarantine_bad_records(events)) < 1.5 * size(events)
