@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from tapeline.plans import eod
 from tapeline.schema import LANDED
+from tapeline.sources.tables import scratch_root
 
 D1, D2 = dt.date(2025, 3, 3), dt.date(2025, 3, 4)
 
@@ -47,3 +48,13 @@ def test_merge_keeps_greatest_version_and_touches_only_batch_dates(spark, tmp_pa
     older = spark.createDataFrame([_trade(D1, 1, "9", 16)], LANDED)  # arrived before the stored version
     eod.merge_corrections(spark, older, store)
     assert {r.event_seq_nb: r.trade_price for r in eod.read_corrected(spark, store).collect() if r.trade_dt == D1}[1] == Decimal("10.5")
+
+
+def test_merge_leaves_no_staged_tables(spark, tmp_path):
+    store = str(tmp_path / "store")
+    staged = lambda: {f for folder, _, files in os.walk(scratch_root(spark).removeprefix("file:")) for f in files if f.startswith("part-")}
+    before = staged()
+    eod.merge_corrections(spark, spark.createDataFrame([_trade(D1, 1, "10", 17)], LANDED), store)
+    eod.merge_corrections(spark, spark.createDataFrame([_trade(D1, 1, "11", 18), _trade(D2, 1, "20", 18)], LANDED), store)
+    assert staged() == before
+    assert {r.trade_price for r in eod.read_corrected(spark, store).collect()} == {Decimal("11"), Decimal("20")}
