@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapeline.functions.numbers import (
-    DECIMAL_PATTERN,
-    INTEGER_PATTERN,
-    parse_integer_text,
-    parse_price_text,
-)
+from tapeline.functions.numbers import parse_integer_text, parse_price_text
 from tapeline.schema import PRICE
 
 # Bare NaN and Infinity tokens are not JSON, but feeds send them as numbers.
@@ -20,7 +15,7 @@ from tapeline.schema import PRICE
 _REST = r'(?:[^"\\]++|"(?:[^"\\]++|\\.)*+")*+\z'
 _NON_NUMERIC_TOKEN = r"(?<=[:\[,\s])([+-]?(?:NaN|Infinity))(?=\s*+[,}\]]" + _REST + ")"
 # White space JSON allows around a document.
-_JSON_SPACE = "[ \\t\\n\\r]*"
+_JSON_SPACE = " \t\n\r"
 
 
 def split_fields(line: Column) -> Column:
@@ -43,12 +38,15 @@ def parse_json_object(line: Column, keys: list[str]) -> Column:
     # Few lines hold such a token; the pattern is slow on the others.
     suspect = line.contains("NaN") | line.contains("Infinity")
     cleaned = F.when(suspect, F.regexp_replace(line, _NON_NUMERIC_TOKEN, '"$1"')).otherwise(line)
-    one_object = line.rlike("^" + _JSON_SPACE + r"\{[\s\S]*\}" + _JSON_SPACE + "$")
+    document = F.btrim(line, F.lit(_JSON_SPACE))
+    one_object = document.startswith("{") & document.endswith("}")
     pair = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(",0]")))
     alone = F.try_variant_get(pair, "$[1]", "string") == "0"
     fields = ", ".join(f"`{k}` VARIANT" for k in keys)
+    # Null for all other lines: Spark may evaluate this for every line, whatever the condition below.
+    refused = F.when(pair.isNull(), F.concat(F.lit('{"doc":'), cleaned, F.lit(',"end":0}')))
     repeated = F.from_json(
-        F.concat(F.lit('{"doc":'), cleaned, F.lit(',"end":0}')),
+        refused,
         f"doc STRUCT<{fields}>, end INT, bad STRING",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"},
     )
@@ -81,26 +79,21 @@ def json_string(value: Column) -> Column:
     return F.when(json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _is_number(type_name: Column) -> Column:
-    return (type_name == "BIGINT") | (type_name == "DOUBLE") | type_name.startswith("DECIMAL")
+def _is_text(value: Column) -> Column:
+    return F.to_json(value).startswith('"')
 
 
 def json_integer(value: Column, type_name: str) -> Column:
-    """An integer value: a JSON number truncated toward zero, or integer text."""
-    kind = json_type(value)
-    number = F.try_variant_get(value, "$", "decimal(38,18)").try_cast(type_name)
+    """An integer value: a JSON number truncated toward zero, or integer text.
+
+    Numbers are read from their JSON text, which is cheaper than casting a VARIANT.
+    """
+    number = F.to_json(value).try_cast("decimal(38,18)").try_cast(type_name)
     text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(_is_number(kind), number)
-        .when((kind == "STRING") & text.rlike(INTEGER_PATTERN), parse_integer_text(text, type_name))
-    )
+    return F.when(_is_text(value), parse_integer_text(text, type_name)).otherwise(number)
 
 
 def json_price(value: Column) -> Column:
     """A price value: a JSON number or numeric text, rounded half up to six places."""
-    kind = json_type(value)
     text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(_is_number(kind), text.try_cast(PRICE))
-        .when((kind == "STRING") & text.rlike(DECIMAL_PATTERN), parse_price_text(text))
-    )
+    return F.when(_is_text(value), parse_price_text(text)).otherwise(F.to_json(value).try_cast(PRICE))

@@ -21,26 +21,14 @@ DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 def parse_event_time(text: Column) -> Column:
     """Parse ``yyyy-M-d H:m:s.f`` (1-6 fraction digits, unpadded allowed) to TIMESTAMP_NTZ.
 
-    Returns null for any other text or an impossible date or time of day. The
-    text is validated once; the parts come from one split of the validated
-    text, shared by every argument below.
+    Returns null for any other text or an impossible date or time of day.
     """
-    parts = F.when(text.rlike(EVENT_TIME_PATTERN), F.split(text, "[-: .]", -1))
-
-    def part(i: int) -> Column:
-        return F.get(parts, F.lit(i))
-
-    second = part(5).cast("int")
-    seconds = F.when(second <= 59, F.concat(part(5), F.lit("."), part(6)).cast("decimal(8,6)"))
-    return F.try_make_timestamp_ntz(
-        part(0).cast("int"), part(1).cast("int"), part(2).cast("int"),
-        part(3).cast("int"), part(4).cast("int"), seconds,
-    )
+    return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_date_text(text: Column) -> Column:
     """Parse ``yyyy-M-d`` to DATE; null for other text or an impossible date."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-M-d"))
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_trade_date(text: Column, feed: str) -> Column:

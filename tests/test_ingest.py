@@ -153,3 +153,8 @@ def test_filter_on_parsed_columns_does_not_parse_again(spark, ingest):
     events = ingest(_lines(spark, [CSV_GOLDEN[0][0]]))
     size = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString())
     assert size(I.quarantine_bad_records(events)) < 1.5 * size(events)
+
+
+def test_json_numbers_are_typed_without_repeated_lookups(spark):
+    plan = I.ingest_json(_lines(spark, [JSON_GOLDEN[0][0]]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant") < 12
