@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from tapeline.operators import corrections as K
 from tapeline.plans import eod
 from tapeline.schema import LANDED
 from tapeline.sources.tables import scratch_root
@@ -58,3 +59,10 @@ def test_merge_leaves_no_staged_tables(spark, tmp_path):
     eod.merge_corrections(spark, spark.createDataFrame([_trade(D1, 1, "11", 18), _trade(D2, 1, "20", 18)], LANDED), store)
     assert staged() == before
     assert {r.trade_price for r in eod.read_corrected(spark, store).collect()} == {Decimal("11"), Decimal("20")}
+
+
+def test_latest_version_carries_each_value_once(spark):
+    rows = spark.createDataFrame([_trade(D1, 1, "10", 17)], LANDED)
+    plan = K.latest_version(rows)._jdf.queryExecution().optimizedPlan().toString()
+    (step,) = (line for line in plan.splitlines() if "Aggregate" in line)
+    assert step.count("trade_price#") == 1
