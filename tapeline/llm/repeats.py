@@ -30,6 +30,8 @@ LENGTH, ANCHOR = 50, 24
 SIDE = LENGTH - ANCHOR
 #: Bytes of text that settle common anchors by themselves.
 SETTLED_BYTES = 4 << 20
+#: Positions that are searched for anchors at a time; each takes some 40 bytes of memory.
+PIECE = 1 << 18
 _HOLES = np.iinfo(np.int64).max
 
 
@@ -47,6 +49,19 @@ def find_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and codes of the anchors in a run of bytes; every ``LENGTH`` bytes hold one."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    places, codes = [], []
+    for start in range(0, len(text) - ANCHOR + 1, PIECE):
+        # A piece is read with all windows that its positions lie in.
+        first = max(start - SIDE, 0)
+        at, code = _anchors_in_piece(text[first : start + PIECE + SIDE + ANCHOR - 1])
+        at = at + first
+        own = (at >= start) & (at < start + PIECE)
+        places.append(at[own])
+        codes.append(code[own])
+    return np.concatenate(places), np.concatenate(codes)
+
+
+def _anchors_in_piece(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = text.astype(np.uint64)
     for shift in (1, 2, 4):
         words = words[:-shift] | (words[shift:] << np.uint64(8 * shift))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -246,3 +247,17 @@ def test_short_items_can_be_left_out(spark):
     items = spark.createDataFrame([(1, "yes"), (2, "One two three four five")], "item_id long, text string")
     found = lambda **limit: {(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, items, **limit).collect()}
     assert found() == {(1, 1), (2, 2)} and found(shortest=5) == {(2, 2)}
+
+
+def test_anchors_of_a_large_run_are_found_in_little_memory(monkeypatch):
+    # Bytes made up for the test, with a stretch of one letter.
+    run = np.random.default_rng(5).integers(97, 123, 2 << 20, dtype=np.uint8)
+    run[300_000:301_000] = 97
+    tracemalloc.start()
+    at, code = repeats_module.find_anchors(run)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(run)
+    monkeypatch.setattr(repeats_module, "PIECE", len(run))
+    whole_at, whole_code = repeats_module.find_anchors(run)
+    assert (at == whole_at).all() and (code == whole_code).all()
