@@ -53,7 +53,9 @@ def ntz_micros(ts: Column) -> Column:
 
 def time_slice(ts: Column, minutes: int) -> Column:
     """Index of the fixed ``minutes``-wide slice holding ``ts``; monotone in ``ts``."""
-    return F.floor(ntz_micros(ts) / F.lit(minutes * 60_000_000)).cast("long")
+    # Slices begin on whole minutes, so seconds need not be read.
+    day, hour, minute = F.unix_date(F.to_date(ts)).cast("long"), F.hour(ts), F.minute(ts)
+    return F.floor((day * 1440 + hour * 60 + minute) / F.lit(minutes)).cast("long")
 
 
 def slice_start(ts: Column, minutes: int) -> Column:

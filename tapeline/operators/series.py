@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import plus_minutes, time_slice
 
 # Width of the time slices a series is cut into. Smaller slices spread a hot
-# series over more tasks; the per-slice summary grows accordingly.
-DEFAULT_SLICE_MINUTES = 5
+# series over more tasks; the per-slice summary grows accordingly, and in slices
+# of a few minutes most series have so few ticks that it is as long as the rows.
+DEFAULT_SLICE_MINUTES = 60
 
 _SLICE = "_slice"
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeline.functions.times import time_slice
-from tapeline.operators.series import asof_fill, moving_average
+from tapeline.operators.series import DEFAULT_SLICE_MINUTES, asof_fill, moving_average
 
 BY = ["trade_dt", "symbol", "exchange"]
 DAY = dt.date(2025, 3, 9)  # the night the clocks change in New York
@@ -97,3 +97,11 @@ def test_hot_series_is_spread_over_many_window_groups(spark):
     # The hot series is one group for a plain window; sliced, no group holds
     # more than a small share of it.
     assert len(sizes) > 200 and max(sizes) < 0.02 * len(hot)
+
+
+def test_slices_sum_up_a_sparse_series(spark):
+    # A tick every ten minutes: the summary that the scans carry along must be shorter than the rows.
+    ticks = spark.range(144).select((F.lit(dt.datetime.combine(DAY, dt.time())).cast("timestamp_ntz")
+                                     + F.make_dt_interval(mins=(F.col("id") * 10).cast("int"))).alias("event_tm"))
+    slices = ticks.select(time_slice(F.col("event_tm"), DEFAULT_SLICE_MINUTES)).distinct().count()
+    assert slices <= 144 / 5
