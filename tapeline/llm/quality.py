@@ -19,7 +19,7 @@ from tapeline.llm.text import documents
 SPACES = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: Buckets in which documents are counted by word. Trusted documents avoid a word if they
+#: Buckets in which documents are counted by word, a power of two. Trusted documents avoid a word if they
 #: hold it at most this part as often as all documents do; chance alone rarely leaves it out.
 WORDS, AVOIDED = 1 << 20, 1 / 8
 
@@ -43,7 +43,7 @@ def bucket(h: Column, size: int) -> Column:
 
 def word_bucket(h: Column, size: int) -> Column:
     """The bucket of a single word; they follow the ``size`` buckets of words and pairs."""
-    return F.pmod(h, F.lit(WORDS)).cast("int") + size
+    return h.bitwiseAND(F.lit(WORDS - 1)).cast("int") + size
 
 
 def score_weights(docs: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
@@ -59,12 +59,15 @@ def score_weights(docs: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     wanted = docs.select("doc_id", "text").where(likely_in(listed, "doc_id")).join(listed, "doc_id", "left_semi")
     # A document counts once for each of its words, and once in a last bucket for itself.
     last = size + WORDS
-    scored = F.transform(F.concat("hashes", "pairs"), lambda h: bucket(h, size))
-    held = F.array_distinct(F.transform("hashes", lambda h: word_bucket(h, size)))
+    held = F.array_distinct(F.transform("hashes", lambda h: word_bucket(h, size).cast("long")))
+    # Lists are put together before they are taken apart, and buckets of words and pairs found after it: both are compiled there.
     count = lambda rows, name: (
         with_words(rows.select("text"))
-        .select(F.explode(F.concat(scored, held, F.array(F.lit(last)))).alias("bucket"))
-        .groupBy("bucket").agg(F.count("*").alias(name))
+        .select(F.concat("hashes", "pairs").alias("scored"), F.concat(held, F.array(F.lit(last).cast("long"))).alias("held"))
+        .select(F.posexplode(F.array("scored", "held")).alias("found", "list"))
+        .select("found", F.explode("list").alias("h"))
+        .groupBy(F.when(F.col("found") == 0, bucket(F.col("h"), size)).otherwise(F.col("h").cast("int")).alias("bucket"))
+        .agg(F.count("*").alias(name))
     )
     counts = count(docs, "n_all").join(count(wanted, "n_trusted"), "bucket", "left")
     filled = (
@@ -131,31 +134,27 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08,
     weights = score_weights(docs, trusted, size)
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    counted = (
-        with_repeats(with_words(docs.select("doc_id", "text")))
-        .withColumn("lines", lines)
-        # Each column is read once, so that the optimizer puts the array in its place and no row carries it.
-        .withColumn("weights", weights.scalar())
-        .withColumn("marks", weights.scalar())
-    )
-    total = F.aggregate(F.concat("hashes", "pairs"), F.lit(0.0), lambda s, h: s + F.get(F.col("weights"), bucket(h, size)))
-    n_scored = F.size("hashes") + F.size("pairs")
-    avoided = F.exists("hashes", lambda h: F.get(F.col("marks"), word_bucket(h, size)) < 0)
     n_words = F.size("words").cast("long")
     failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
-    found = F.struct(
+    # A generator is a border to the optimizer, which would else compute the lists again for each use.
+    counted = with_repeats(with_words(docs.select("doc_id", "text"))).withColumn("lines", lines).select(F.inline(F.array(F.struct(
         "doc_id", n_words.alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words", failed.alias("base_failed"),
-        F.when(n_scored > 0, total / n_scored).alias("score"), avoided.alias("avoided"),
-    )
-    kept = ~F.col("base_failed") & ~F.col("avoided") & F.coalesce(F.col("score") >= threshold, F.lit(False))
-    # A reader's filter is not pushed below a generator; elsewhere it would compute all of this again for each use.
-    return counted.select(F.inline(F.array(found))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "score"
+        "n_repeat_words", failed.alias("base_failed"), F.concat("hashes", "pairs").alias("scored"),
+    ))))
+    # Words and pairs are weighed as rows, which stay in the task of their text and are added up there.
+    # Looked up as a value, the weights are in no row; each row would copy megabytes.
+    rows = counted.withColumn("row", F.monotonically_increasing_id()).select("*", F.posexplode_outer("scored").alias("at", "h"))
+    weight = F.get(weights.scalar(), bucket(F.col("h"), size))
+    avoided = (F.col("at") < F.col("n_words")) & (F.get(weights.scalar(), word_bucket(F.col("h"), size)) < 0)
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    scored = rows.select("row", *counts, weight.alias("weight"), avoided.alias("avoided")).groupBy("row", *counts).agg(
+        F.avg("weight").alias("score"), F.max("avoided").alias("avoided")
     )
+    kept = ~F.col("base_failed") & ~F.col("avoided") & (F.col("score") >= threshold)
+    return scored.select(*counts, F.coalesce(kept, F.lit(False)).alias("kept"), "score")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -202,6 +202,15 @@ def test_quality_counts_equal_brute_force(spark, docs, texts, empty):
     assert quality.score_quality(empty, trusted).count() == 0
 
 
+def test_quality_rows_carry_no_weights(docs):
+    plans = [quality.score_quality(docs, docs)._jdf.queryExecution().optimizedPlan()]
+    while plans:
+        plan = plans.pop()
+        kinds = [plan.output().apply(i).dataType().catalogString() for i in range(plan.output().size())]
+        assert "array<double>" not in kinds
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+
+
 def test_one_insult_in_a_long_text_is_enough(spark):
     # Made-up texts of common words; every fourth has one made-up insult in 300 words.
     common = words(50, 20).split()
