@@ -151,8 +151,10 @@ def reprocess_quarantine(spark: SparkSession, landing: str) -> DataFrame:
             stored = spark.read.schema(T.StructType([*LANDING.fields, T.StructField("load", T.IntegerType())])).parquet(landing).where(
                 (F.col("load") == REPROCESSED) & F.col("batch_id").isin(batches)
             )
-            freed = stored.select(valid.columns).unionByName(valid).dropDuplicates(line)
-            write_landing(cut_lineage(freed, "freed"), landing, load=REPROCESSED)
+            # Lines are known once already; only those freed before can repeat them.
+            if not stored.isEmpty():
+                valid = cut_lineage(stored.select(valid.columns).unionByName(valid).dropDuplicates(line), "freed")
+            write_landing(valid, landing, load=REPROCESSED)
             still_bad = again.where((F.col("partition") == "B") & F.col("batch_id").isin(batches))
             write_landing(still_bad, landing, batches, partition="B")
     return read_landing(spark, landing).select(INGESTED_COLUMNS)

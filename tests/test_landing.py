@@ -49,7 +49,7 @@ def test_a_date_without_quotes_left_is_emptied(spark, data_root, tmp_path):
     assert market.enrich_quotes(spark, f"{tmp_path}/tables", out).where(F.col("trade_dt") == F.lit(day)).isEmpty()
 
 
-def test_quarantine_parsed_again_equals_a_full_ingest(spark, data_root, tmp_path):
+def test_quarantine_parsed_again_equals_a_full_ingest(spark, data_root, tmp_path, monkeypatch):
     root, landing = f"{data_root}/sf0.001", f"{tmp_path}/landing"
     tagged = ingest.ingested_tables(spark, root)
     lines = spark.read.parquet(f"{root}/csv_feed.parquet").unionByName(spark.read.parquet(f"{root}/json_feed.parquet"))
@@ -60,9 +60,12 @@ def test_quarantine_parsed_again_equals_a_full_ingest(spark, data_root, tmp_path
     ingest.ingest_batches(older.drop("line"), landing)
     trades = {f for f in ingest.read_landing(spark, landing).inputFiles() if "partition=T" in f}
     full = tagged.select(INGESTED_COLUMNS).toPandas()
+    stages, cut = [], ingest.cut_lineage
+    monkeypatch.setattr(ingest, "cut_lineage", lambda df, name: stages.append(name) or cut(df, name))
     for _ in range(2):
         got = ingest.reprocess_quarantine(spark, landing)
         assert_same_rows(full, got.toPandas())
+    assert stages == ["parsed-again"] * 2  # freed lines are stored without another copy
     assert trades and trades <= set(got.inputFiles())
 
 
