@@ -12,6 +12,9 @@ every row. Both scans here instead cut each series into fixed time slices:
 * the summary is joined back on (series, slice), the key the rows are already
   partitioned by, so the tick rows are shuffled once per scan.
 
+A sliding sum over less than a slice needs no summary: what still counts when a
+slice begins leaves before it ends.
+
 Sliding sums use entry and exit events: a value enters at its time and leaves
 just after the window length, so a running sum up to time ``t`` is exactly the
 sum over ``[t - length, t]``. This is linear, exact for decimals, and needs no
@@ -60,41 +63,36 @@ def moving_average(
     non-null values, with the sum exact in decimal; null when there are none.
     """
     by = list(by)
-    counted = F.when(F.col(value).isNotNull(), F.lit(1)).otherwise(F.lit(0))
-    entries = ticks.select(
-        "*",
-        F.col(time_col).alias("_at"),
-        F.col(value).alias("_amt"),
-        counted.alias("_n"),
-        F.lit(True).alias("_entry"),
-    )
-    exits = ticks.select(
-        *by,
-        plus_minutes(F.col(time_col), minutes, micros=1).alias("_at"),
-        (-F.col(value)).alias("_amt"),
-        (-counted).alias("_n"),
-        F.lit(False).alias("_entry"),
-    )
-    rows = entries.unionByName(exits, allowMissingColumns=True).withColumn(
-        _SLICE, time_slice(F.col("_at"), slice_minutes)
-    )
-    # Slice totals come from the rows themselves (combined map-side), so the
-    # window below is computed once.
-    totals = rows.groupBy(*by, _SLICE).agg(F.sum("_amt").alias("_amt"), F.sum("_n").alias("_n"))
-    prefix = _carry_in(totals, by, ["_amt", "_n"], "sum")
+    entry = F.col("_entry")
+    # Each tick is read once and counted twice: as it enters the window and as it leaves.
+    moves = ticks.withColumn("_entry", F.explode(F.array(F.lit(True), F.lit(False))))
+    rows = moves.select(
+        *[c for c in ticks.columns if c not in (time_col, value)],
+        "_entry",
+        F.when(entry, F.col(time_col)).otherwise(plus_minutes(F.col(time_col), minutes, micros=1)).alias("_at"),
+        F.when(entry, F.col(value)).otherwise(-F.col(value)).alias("_amt"),
+        F.when(F.col(value).isNull(), 0).when(entry, 1).otherwise(-1).alias("_n"),
+        time_slice(F.col(time_col), slice_minutes).alias("_entered"),
+    ).withColumn(_SLICE, time_slice(F.col("_at"), slice_minutes))
     # Running totals inside each slice: all rows at the same instant are peers.
     local = Window.partitionBy(*by, _SLICE).orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
-    windowed = rows.select(
-        "*",
-        F.sum("_amt").over(local).alias("_local_amt"),
-        F.sum("_n").over(local).alias("_local_n"),
-    )
-    joined = windowed.where("_entry").join(prefix, [*by, _SLICE], "left")
+    sums = {f"_local{c}": F.sum(c).over(local) for c in ("_amt", "_n")}
+    if slice_minutes > minutes:
+        # What counts when a slice begins leaves before it ends, so the rows of the slice tell it.
+        whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier = ~entry & (F.col("_entered") < F.col(_SLICE))
+        sums |= {f"_in_{c}": F.sum(F.when(earlier, -F.col(c))).over(whole) for c in ("_amt", "_n")}
+        joined = rows.withColumns(sums).where(entry)
+    else:
+        totals = rows.groupBy(*by, _SLICE).agg(F.sum("_amt").alias("_amt"), F.sum("_n").alias("_n"))
+        prefix = _carry_in(totals, by, ["_amt", "_n"], "sum")
+        joined = rows.withColumns(sums).where(entry).join(prefix, [*by, _SLICE], "left")
     # A sum over only null values is null: count it as zero.
     total_amt = F.coalesce(F.col("_local_amt"), F.lit(0)) + F.coalesce(F.col("_in__amt"), F.lit(0))
     total_n = F.coalesce(F.col("_local_n"), F.lit(0)) + F.coalesce(F.col("_in__n"), F.lit(0))
     mean = F.when(total_n > 0, total_amt.cast("double") / total_n)
-    return joined.select(*ticks.columns, mean.alias(out))
+    own = {time_col: F.col("_at").alias(time_col), value: F.col("_amt").alias(value)}
+    return joined.select(*[own.get(c, F.col(c)) for c in ticks.columns], mean.alias(out))
 
 
 def asof_fill(

@@ -66,7 +66,7 @@ def _brute_asof(quotes: pd.DataFrame, trades: pd.DataFrame) -> dict:
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("slice_minutes", [1, 5, 45])
+@pytest.mark.parametrize("slice_minutes", [1, 5, 30, 31, 45, 60])
 def test_moving_average_and_asof_match_brute_force(spark, seed, slice_minutes):
     ticks = _ticks(seed, 1500)
     trades_pd, quotes_pd = ticks[ticks.kind == "T"], ticks[ticks.kind == "Q"]
@@ -105,3 +105,24 @@ def test_slices_sum_up_a_sparse_series(spark):
                                      + F.make_dt_interval(mins=(F.col("id") * 10).cast("int"))).alias("event_tm"))
     slices = ticks.select(time_slice(F.col("event_tm"), DEFAULT_SLICE_MINUTES)).distinct().count()
     assert slices <= 144 / 5
+
+
+def test_moving_average_counts_repeats_and_skips_nulls_across_slices(spark):
+    at = lambda hour, minute: dt.datetime.combine(DAY, dt.time(hour, minute))
+    rows = [(at(10, 45), 1), (at(10, 45), 1), (at(10, 50), None), (at(11, 5), 4), (at(11, 15), 7), (at(11, 46), None)]
+    ticks = spark.createDataFrame([(DAY, "A", "NYSE", tm, None if p is None else Decimal(p)) for tm, p in rows],
+                                  "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, price decimal(18,6)")
+    averaged = moving_average(ticks, BY, "price", "avg")
+    assert averaged.columns == [*ticks.columns, "avg"]
+    got = sorted((r.event_tm, r.price is None, r.avg) for r in averaged.collect())
+    assert got == [(at(10, 45), False, 1.0), (at(10, 45), False, 1.0), (at(10, 50), True, 1.0),
+                   (at(11, 5), False, 2.0), (at(11, 15), False, 3.25), (at(11, 46), True, None)]
+    assert moving_average(ticks.limit(0), BY, "price", "avg").collect() == []
+
+
+def test_moving_average_reads_its_ticks_once(spark, tmp_path):
+    ticks = spark.createDataFrame([_row(r) for r in _ticks(4, 10).itertuples(index=False)],
+                                  "trade_dt date, symbol string, exchange string, event_tm timestamp_ntz, event_seq_nb long")
+    ticks.withColumn("price", F.lit(1).cast("decimal(18,6)")).write.parquet(str(tmp_path / "ticks"))
+    averaged = moving_average(spark.read.parquet(str(tmp_path / "ticks")), BY, "price", "avg")
+    assert averaged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
