refresh_enriched_quotes: store trades and quotes apart, find closes once

Symptom: refresh_enriched_quotes stored the corrected events of the dates to check in one table, so each step that needs only trades or only quotes read both, and it worked out the closes twice.
Evidence: the profiler, short run over 0.1 scale (500,000 events, first fill and one refresh): 6,987,130 rows read, 85 MB shuffled, 3254 JVM CPU seconds a GB.
Fix: the staged events are partitioned by date and record type, so a step's filter leaves out the other type's files. The closes are stored once for both the digests and the quotes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1825 -> 1494 s, shuffle 9.59 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 9.37 -> 5.97 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 9213 -> 6857 s, shuffle 68.92 -> 61.15 GB, spill 0.00 -> 0.00 GB, read 61.21 -> 38.39 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1963 -> 1580 s, shuffle 9.78 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 9.50 -> 6.13 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -74,10 +74,12 @@ def refresh_enriched_quotes(events: DataFrame, out: str, late: DataFrame | None
         if asked:
             earlier = {after: d for d, after in zip(sessions, sessions[1:])}
             needed = asked | {earlier[d] for d in asked if d in earlier}
-            fixed = cut_lineage(K.latest_version(landed.where(F.col("trade_dt").isin(needed))), "corrected", by="trade_dt")
+            # Trades and quotes lie apart, so each step reads only the ones it works on.
+            latest = K.latest_version(landed.where(F.col("trade_dt").isin(needed)))
+            fixed = cut_lineage(latest, "corrected", by=["trade_dt", "rec_type"])
             days = C.sessions(spark.createDataFrame([(d,) for d in sessions], "trade_dt date"))
             trades, quotes = K.latest_trades(fixed), K.latest_quotes(fixed)
-            closes = C.prior_day_close(trades, days)
+            closes = cut_lineage(C.prior_day_close(trades, days), "closes")  # for the digests and for the quotes
             inputs = {r.trade_dt: r.inputs for r in input_digests(trades, quotes, closes).collect() if r.trade_dt in asked}
             stale = [d for d, i in sorted(inputs.items()) if known.get(d) != i]
             if stale:

@@ -154,14 +154,14 @@ def preview(df: DataFrame, order_by: list[str], n: int = 20) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def cut_lineage(df: DataFrame, name: str = "stage", by: str | None = None) -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", by: str | list[str] | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared ``spark.checkpoint.dir``
     folder and return it read back, cutting its lineage.
 
     Unlike ``checkpoint()`` on an unpersisted frame, the plan runs once; the
     stored table keeps column pruning and filter pushdown for its readers, and
     survives the loss of any executor. With ``by`` it is partitioned by that
-    column, for readers that want a few of its values.
+    column, or by several, for readers that want a few of their values.
     """
     spark = df.sparkSession
     path = new_location(spark, name)
@@ -169,7 +169,8 @@ def cut_lineage(df: DataFrame, name: str = "stage", by: str | None = None) -> Da
     if made is not None:
         made.append(path)
     if by:
-        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        columns = [by] if isinstance(by, str) else by
+        df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(path)
         return read_stored(spark, path, df.schema)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

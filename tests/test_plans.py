@@ -7,6 +7,7 @@ import pytest
 from tapeline.operators import analytics as A
 from tapeline.plans import ingest as P
 from tapeline.plans import market as M
+from tapeline.plans.refresh import refresh_enriched_quotes
 
 
 def plan(df) -> str:
@@ -45,3 +46,28 @@ def test_series_windows_are_cut_into_slices(spark, root):
 def test_corrections_reduce_with_aggregates_not_windows(spark, root):
     text = plan(M.latest_trade_versions(spark, root))
     assert "Aggregate" in text and "Window" not in text
+
+
+def _enrichment_inputs(monkeypatch) -> list[str]:
+    """The plans of trades, quotes and closes that each enrichment is given from now on."""
+    plans, enrich = [], A.enrich_quotes
+
+    def noted(trades, quotes, days, closes):
+        plans.append([plan(frame) for frame in (trades, quotes, closes)])
+        return enrich(trades, quotes, days, closes=closes)
+
+    monkeypatch.setattr(A, "enrich_quotes", noted)
+    return plans
+
+
+def _reads_only(text: str, kind: str) -> bool:
+    filters = text.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    return "rec_type" in filters and f"= {kind})" in filters
+
+
+def test_refresh_reads_trades_and_quotes_apart_and_finds_closes_once(spark, root, tmp_path, monkeypatch):
+    plans = _enrichment_inputs(monkeypatch)
+    refresh_enriched_quotes(M.events(spark, root), str(tmp_path / "enriched"))
+    ((trades, quotes, closes),) = plans
+    assert _reads_only(trades, "T") and _reads_only(quotes, "Q")
+    assert "Aggregate" not in closes
