backfill_enriched_quotes: store trades and quotes of each date apart

Symptom: backfill_enriched_quotes stored each date's corrected trades and quotes in the same files, so for every date the averages, the closes and the quotes each read both.
Evidence: event log over 0.1 scale (500,000 events, stopped after three dates and resumed): 4,372,876 rows and 7.4 MB read, 70.9 MB shuffled.
Fix: the staged events are partitioned by date and record type, so each step opens only the files of the type it works on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1534 -> 1430 s, shuffle 7.62 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 4.28 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7304 -> 6601 s, shuffle 51.55 -> 49.02 GB, spill 0.00 -> 0.00 GB, read 39.14 -> 26.72 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1563 -> 1413 s, shuffle 7.72 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 4.39 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -245,8 +245,8 @@ def backfill_enriched_quotes(spark: SparkSession, root: str, out: str | None = N
     are recorded in ``<out>/_done`` only after that. A rerun skips recorded
     dates, so a stopped backfill resumes after the last completed date and no
     date is stored twice. ``stop_after`` ends the run after that many dates.
-    Events of the dates to do are corrected once and stored by date; each date
-    then reads its own and the prior session's.
+    Events of the dates to do are corrected once and stored by date and type; each
+    date then reads its own trades and quotes and the prior session's trades.
     """
     out = out or new_location(spark, "enrich_quotes_backfill")
     done_path = f"{out}/_done"
@@ -262,7 +262,7 @@ def backfill_enriched_quotes(spark: SparkSession, root: str, out: str | None = N
         if pending:
             first = dates[max(dates.index(pending[0]) - 1, 0)]  # its closes serve the first date to do
             needed = eod_partitions(events(spark, root)).where(F.col("trade_dt").between(first, pending[-1]))
-            fixed = cut_lineage(K.latest_version(needed), "corrected", by="trade_dt")
+            fixed = cut_lineage(K.latest_version(needed), "corrected", by=["trade_dt", "rec_type"])
         for day in pending:
             with temporary_stages(spark):
                 write_by_date(enriched_for_day(spark, root, day, days, fixed), out, [day])

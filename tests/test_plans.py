@@ -71,3 +71,11 @@ def test_refresh_reads_trades_and_quotes_apart_and_finds_closes_once(spark, root
     ((trades, quotes, closes),) = plans
     assert _reads_only(trades, "T") and _reads_only(quotes, "Q")
     assert "Aggregate" not in closes
+
+
+def test_backfill_reads_trades_and_quotes_apart(spark, root, tmp_path, monkeypatch):
+    plans = _enrichment_inputs(monkeypatch)
+    M.backfill_enriched_quotes(spark, root, str(tmp_path / "enriched"), stop_after=2)
+    assert len(plans) == 2
+    assert all(_reads_only(trades, "T") and _reads_only(quotes, "Q") for trades, quotes, _ in plans)
+    assert _reads_only(plans[1][2], "T")  # the first date has no session before it
